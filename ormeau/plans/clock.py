@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ormeau.functions.clock import clock_status, indexed_seconds, strict_seconds, zipped_seconds
+from ormeau.plans import duckdb_sql
 from ormeau.sources.tables import read_table
 
 
@@ -116,3 +117,58 @@ def clock_status_by_station_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def clock_converter_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return clock_converter_comparison(_readings(spark, data_dir))
+
+
+# DuckDB statements of what the jobs above return, over a view ``clock_readings``.
+def _clock_sql() -> dict[str, str]:
+    s = duckdb_sql.strip
+    is_int = duckdb_sql.integer_text
+    parts = "string_split(hms, ':')"
+    strict = f"""(SELECT reading_id, station, hms, status,
+        CASE WHEN status = 'ok' THEN h::BIGINT * 3600 + m::BIGINT * 60 + sec::BIGINT END AS seconds FROM (
+      SELECT *, CASE WHEN hms IS NULL OR len(p) <> 3 THEN 'format'
+        WHEN NOT ({is_int('h')} AND {is_int('m')} AND {is_int('sec')}) THEN 'not_integer'
+        WHEN NOT coalesce(TRY_CAST(h AS HUGEINT) BETWEEN 0 AND 23, false) THEN 'hour'
+        WHEN NOT coalesce(TRY_CAST(m AS HUGEINT) BETWEEN 0 AND 59, false) THEN 'minute'
+        WHEN NOT coalesce(TRY_CAST(sec AS HUGEINT) BETWEEN 0 AND 59, false) THEN 'second'
+        ELSE 'ok' END AS status FROM (
+        SELECT *, {s('p[1]')} AS h, {s('p[2]')} AS m, {s('p[3]')} AS sec
+        FROM (SELECT *, {duckdb_sql.clock_parts()} AS p FROM clock_readings))))"""
+
+    def part(i: int) -> str:
+        return f"TRY_CAST(CASE WHEN {is_int(s(f'{parts}[{i}]'))} THEN {s(f'{parts}[{i}]')} END AS BIGINT)"
+
+    indexed = f"""(SELECT reading_id, hms, CASE WHEN len({parts}) >= 3 AND {part(1)} IS NOT NULL
+        AND {part(2)} IS NOT NULL AND {part(3)} IS NOT NULL
+        THEN TRY_CAST({part(1)}::HUGEINT * 3600 + {part(2)}::HUGEINT * 60 + {part(3)}::HUGEINT AS BIGINT) END AS seconds
+      FROM clock_readings)"""
+    every = f"list_bool_and(list_transform({parts}, lambda x: {is_int(s('x'))} AND TRY_CAST({s('x')} AS BIGINT) IS NOT NULL))"
+    zipped = f"""(SELECT reading_id, hms, CASE WHEN hms IS NOT NULL AND {every}
+        THEN TRY_CAST({part(1)}::HUGEINT * 3600 + coalesce({part(2)}::HUGEINT * 60, 0) + coalesce({part(3)}::HUGEINT, 0)
+                      AS BIGINT) END AS seconds
+      FROM clock_readings)"""
+    return {
+        "validation": f"SELECT reading_id, hms, seconds, status FROM {strict}",
+        "indexed": f"SELECT * FROM {indexed}",
+        "zipped": f"SELECT * FROM {zipped}",
+        "status_counts": f"SELECT status, count(*) AS n_readings FROM {strict} GROUP BY status",
+        "hour_histogram": f"""SELECT (seconds // 3600)::INTEGER AS hour, count(*) AS n_readings,
+            count(DISTINCT station) AS n_stations FROM {strict} WHERE status = 'ok' GROUP BY 1 ORDER BY 1""",
+        "by_station": f"""SELECT station, count(*) AS n_readings, count(*) FILTER (WHERE status = 'ok') AS n_ok,
+            count(*) FILTER (WHERE hms IS NULL) AS n_null,
+            count(*) FILTER (WHERE status = 'ok') / count(*) AS share_ok FROM {strict} GROUP BY station""",
+        "comparison": f"""SELECT a.reading_id, a.hms, a.status, a.seconds AS strict_seconds, b.seconds AS indexed_seconds,
+            c.seconds AS zipped_seconds
+          FROM {strict} a JOIN {indexed} b USING (reading_id) JOIN {zipped} c USING (reading_id)
+          WHERE a.seconds IS DISTINCT FROM b.seconds OR b.seconds IS DISTINCT FROM c.seconds""",
+    }
+
+
+_CLOCK = _clock_sql()
+CLOCK_TIME_VALIDATION_SQL = _CLOCK["validation"]
+CLOCK_SECONDS_INDEXED_SQL = _CLOCK["indexed"]
+CLOCK_SECONDS_ZIPPED_SQL = _CLOCK["zipped"]
+CLOCK_STATUS_COUNTS_SQL = _CLOCK["status_counts"]
+CLOCK_HOUR_HISTOGRAM_SQL = _CLOCK["hour_histogram"]
+CLOCK_STATUS_BY_STATION_SQL = _CLOCK["by_station"]
+CLOCK_CONVERTER_COMPARISON_SQL = _CLOCK["comparison"]

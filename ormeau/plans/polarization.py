@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ormeau.operators.ranking import top_k, top_n_per_group
+from ormeau.plans import duckdb_sql
 from ormeau.plans.ratings import current_ratings, genre_membership, rating_residuals
 from ormeau.sources.tables import read_table
 
@@ -166,3 +167,34 @@ def polarization_eligibility_grid_job(spark: SparkSession, data_dir: str) -> Dat
 
 def polarization_on_current_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return polarization_on_current(read_table(spark, data_dir, "ratings"))
+
+
+# DuckDB statements of what the jobs above return, over views ``ratings``
+# and ``movies``.
+POLARIZATION_SCORES_SQL = f"SELECT * FROM {duckdb_sql.scores()}"
+
+TOP_POLARIZING_MOVIES_SQL = f"""SELECT rk::INTEGER AS rk, s.movie_id, c.title, n, resid_std, prop_pos, balance,
+  controversy, mean_resid, min_resid, max_resid, c.genres
+FROM (SELECT *, row_number() OVER (ORDER BY controversy DESC, resid_std DESC, n DESC, movie_id) AS rk
+      FROM {duckdb_sql.scores()}) s
+LEFT JOIN (SELECT DISTINCT movie_id, title, genres FROM movies) c USING (movie_id)
+WHERE rk <= 25 ORDER BY rk"""
+
+TOP_POLARIZING_BY_GENRE_SQL = f"""SELECT genre, rk::INTEGER AS rk, movie_id, title, n, resid_std, balance, controversy FROM (
+  SELECT g.genre, s.movie_id, g.title, s.n, s.resid_std, s.balance, s.controversy,
+    row_number() OVER (PARTITION BY g.genre ORDER BY s.controversy DESC, s.resid_std DESC, s.n DESC, s.movie_id) AS rk
+  FROM {duckdb_sql.scores()} s LEFT JOIN {duckdb_sql.membership()} g USING (movie_id))
+WHERE rk <= 5 ORDER BY genre NULLS FIRST, rk"""
+
+GENRE_POLARIZATION_SUMMARY_SQL = f"""SELECT g.genre, count(*) AS n_eligible, avg(s.controversy) AS mean_controversy,
+  max(s.controversy) AS max_controversy, avg(s.resid_std) AS mean_resid_std
+FROM {duckdb_sql.scores()} s LEFT JOIN {duckdb_sql.membership()} g USING (movie_id) GROUP BY g.genre"""
+
+ELIGIBILITY_GRID_SQL = f"""SELECT p.min_n::INTEGER AS min_n, p.t::DOUBLE AS t,
+  count(f.movie_id) AS n_eligible, max(f.controversy) AS max_controversy
+FROM (SELECT * FROM (VALUES (10), (30), (100)) a(min_n), (VALUES (0.5), (0.75), (1.0)) b(t)) p
+LEFT JOIN {duckdb_sql.film_stats()} f
+  ON f.n >= p.min_n AND f.min_resid < -p.t AND f.max_resid > p.t AND f.resid_std IS NOT NULL
+GROUP BY p.min_n, p.t"""
+
+POLARIZATION_ON_CURRENT_SQL = f"SELECT * FROM {duckdb_sql.scores(source=duckdb_sql.current())}"

@@ -15,6 +15,7 @@ from ormeau.operators.duplicates import exact_duplicates
 from ormeau.operators.lookup import attach_once, with_total
 from ormeau.operators.ranking import top_k
 from ormeau.operators.versions import latest_versions
+from ormeau.plans import duckdb_sql
 from ormeau.sources.tables import read_table
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "ingested_at"]
@@ -372,3 +373,68 @@ def approx_distinct_raters_by_movie_job(spark: SparkSession, data_dir: str) -> D
 
 def approx_rating_median_by_movie_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_rating_median_by_movie(_ratings(spark, data_dir))
+
+
+# DuckDB statements of what the jobs above return, over views ``ratings``
+# and ``movies``.
+RATING_VALIDATION_SQL = """SELECT user_id, movie_id, rating, rated_at, ingested_at,
+  CASE WHEN user_id IS NULL THEN 'no_user' WHEN movie_id IS NULL THEN 'no_movie'
+       WHEN rating IS NULL THEN 'no_rating'
+       WHEN rating NOT IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0) THEN 'bad_rating'
+       ELSE 'ok' END AS status
+FROM ratings"""
+
+MOVIE_CATALOG_SQL = """SELECT movie_id, title, genres, string_split(genres, '|') AS genre_list
+FROM (SELECT DISTINCT movie_id, title, genres FROM movies)"""
+
+USER_RATING_MEANS_SQL = """SELECT user_id, count(*) AS n_rows, count(rating) AS n_rated, avg(rating) AS user_mean
+FROM ratings WHERE user_id IS NOT NULL GROUP BY user_id"""
+
+RATING_RESIDUALS_SQL = f"SELECT user_id, movie_id, rating, rated_at, resid FROM {duckdb_sql.residuals()}"
+
+MOVIE_GENRE_PAIRS_SQL = """SELECT DISTINCT movie_id, unnest(string_split(genres, '|')) AS genre
+FROM movies WHERE genres IS NOT NULL"""
+
+MOVIE_RATING_SUMMARY_SQL = """SELECT s.movie_id, c.title, n_rows, n_users, mean_rating, std_rating, min_rating, max_rating
+FROM (SELECT movie_id, count(*) AS n_rows, count(DISTINCT user_id) AS n_users, avg(rating) AS mean_rating,
+        stddev_samp(rating) AS std_rating, min(rating) AS min_rating, max(rating) AS max_rating
+      FROM ratings WHERE movie_id IS NOT NULL GROUP BY movie_id) s
+LEFT JOIN (SELECT DISTINCT movie_id, title FROM movies) c USING (movie_id)"""
+
+MOST_RATED_MOVIES_SQL = """SELECT rk::INTEGER AS rk, s.movie_id, c.title, n_rows FROM (
+  SELECT movie_id, n_rows, row_number() OVER (ORDER BY n_rows DESC, movie_id) AS rk
+  FROM (SELECT movie_id, count(*) AS n_rows FROM ratings WHERE movie_id IS NOT NULL GROUP BY movie_id)) s
+LEFT JOIN (SELECT DISTINCT movie_id, title FROM movies) c USING (movie_id) WHERE rk <= 25 ORDER BY rk"""
+
+MOST_ACTIVE_USERS_SQL = """SELECT rk::INTEGER AS rk, user_id, n_rows, mean_rating FROM (
+  SELECT user_id, n_rows, mean_rating, row_number() OVER (ORDER BY n_rows DESC, user_id) AS rk
+  FROM (SELECT user_id, count(*) AS n_rows, avg(rating) AS mean_rating FROM ratings
+        WHERE user_id IS NOT NULL GROUP BY user_id)) WHERE rk <= 25 ORDER BY rk"""
+
+RATING_DISTRIBUTION_SQL = """SELECT rating, count(*) AS n_rows, count(*) / sum(count(*)) OVER () AS share
+FROM ratings GROUP BY rating"""
+
+MONTHLY_RATING_COUNTS_SQL = """SELECT date_trunc('month', rated_at)::DATE AS month, count(*) AS n_rows,
+  count(DISTINCT user_id) AS n_users, avg(rating) AS mean_rating
+FROM ratings GROUP BY 1 ORDER BY 1"""
+
+EXACT_DUPLICATE_RATINGS_SQL = """SELECT user_id, movie_id, rating, rated_at, ingested_at, count(*) AS n_copies
+FROM ratings GROUP BY ALL HAVING count(*) > 1"""
+
+CURRENT_RATINGS_SQL = f"SELECT user_id, movie_id, rating, rated_at, ingested_at, n_versions FROM {duckdb_sql.current()}"
+
+ORPHAN_RATINGS_SQL = """SELECT movie_id, count(*) AS n_rows, min(rated_at) AS first_rated_at FROM ratings
+WHERE movie_id IS NOT NULL AND movie_id NOT IN (SELECT movie_id FROM movies) GROUP BY movie_id"""
+
+UNRATED_MOVIES_SQL = """SELECT DISTINCT movie_id, title FROM movies
+WHERE movie_id NOT IN (SELECT movie_id FROM ratings WHERE movie_id IS NOT NULL)"""
+
+GENRE_MOVIE_COUNTS_SQL = f"SELECT genre, count(DISTINCT movie_id) AS n_movies FROM {duckdb_sql.membership()} GROUP BY genre"
+
+GENRE_RATING_MEANS_SQL = f"""SELECT g.genre, count(*) AS n_rows, avg(r.rating) AS mean_rating, avg(r.resid) AS mean_resid
+FROM {duckdb_sql.residuals()} r JOIN {duckdb_sql.membership()} g USING (movie_id)
+WHERE r.rating IS NOT NULL GROUP BY g.genre"""
+
+LATE_RATING_AUDIT_SQL = """SELECT user_id, movie_id, rating, rated_at, ingested_at,
+  date_diff('microsecond', rated_at, ingested_at) // 1000000 AS lag_seconds
+FROM ratings WHERE date_diff('microsecond', rated_at, ingested_at) > 86400000000"""

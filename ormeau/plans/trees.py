@@ -18,6 +18,7 @@ from ormeau.functions.numbers import parse_decimal
 from ormeau.functions.strings import field, split_fields, strip_ws
 from ormeau.operators.collections import sorted_values_ignore_case
 from ormeau.operators.ranking import first_by, group_leaders
+from ormeau.plans import duckdb_sql
 from ormeau.sources.tables import read_table
 
 GPS, COMMUNE, ADDRESS, GIRTH, HEIGHT, GENUS, SPECIES, REMARKABLE = 0, 3, 6, 7, 8, 11, 12, 14
@@ -276,3 +277,70 @@ def height_stats_by_genus_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def height_quantiles_by_district_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return height_quantiles_by_district(read_table(spark, data_dir, "tree_lines"))
+
+
+# DuckDB statements of what the jobs above return, over a view ``tree_lines``.
+_REC = duckdb_sql.tree_records()
+_FLOAT_TEXT = (
+    "CASE WHEN height = floor(height) AND abs(height) < 1e16 THEN CAST(CAST(height AS HUGEINT) AS VARCHAR) || '.0' "
+    "WHEN height = 'inf'::DOUBLE THEN 'inf' ELSE CAST(height AS VARCHAR) END"
+)
+
+TREE_LINES_PARSE_SQL = f"""SELECT line_id, file_name, line_no, n_fields, gps, commune, address, circumference,
+  height, genus, species, remarkable FROM {_REC}"""
+
+DISTRICT_TAGGING_SQL = f"SELECT line_id, commune, district FROM {_REC}"
+
+TALLEST_TREE_SQL = f"""SELECT line_id, gps, height, address,
+  'GPS: ' || gps || ' | Hauteur (m): ' || ({_FLOAT_TEXT}) || ' | Adresse: ' || address AS line
+FROM {_REC} WHERE height IS NOT NULL ORDER BY height DESC, file_name, line_no LIMIT 1"""
+
+LARGEST_GIRTH_BY_DISTRICT_SQL = f"""WITH v AS (SELECT * FROM {_REC} WHERE district IS NOT NULL AND circumference IS NOT NULL),
+m AS (SELECT district, max(circumference) AS max_girth FROM v GROUP BY district)
+SELECT district, max_girth, gps_list, 'Arrondissement ' || district || ': ' || array_to_string(gps_list, ', ') AS line
+FROM (SELECT m.district, m.max_girth, list_sort(list(DISTINCT v.gps)) AS gps_list
+      FROM m JOIN v ON v.district = m.district AND v.circumference = m.max_girth GROUP BY m.district, m.max_girth)
+ORDER BY district"""
+
+_SPECIES_LINES = f"(SELECT * FROM {_REC} WHERE n_fields >= 13 AND genus <> '' AND species <> '')"
+
+SPECIES_BY_GENUS_SQL = f"""SELECT genus, species, genus || ': ' || array_to_string(species, ', ') AS line FROM (
+  SELECT genus, list(species ORDER BY lower(species), species) AS species
+  FROM (SELECT DISTINCT genus, species FROM {_SPECIES_LINES}) GROUP BY genus)
+ORDER BY lower(genus), genus"""
+
+GENUS_SPECIES_PAIRS_SQL = f"SELECT genus, species, count(*) AS n_lines FROM {_SPECIES_LINES} GROUP BY genus, species"
+
+TREE_HEIGHT_REJECTS_SQL = f"""SELECT * FROM (
+  SELECT line_id, file_name, line_no,
+    CASE WHEN line_no = 1 THEN 'header'
+         WHEN {duckdb_sql.strip('line')} = '' THEN 'empty'
+         WHEN len(string_split(line, ';')) < 9 THEN 'short'
+         WHEN {duckdb_sql.strip("string_split(line, ';')[9]")} = '' THEN 'no_height'
+         WHEN {duckdb_sql.decimal(duckdb_sql.strip("string_split(line, ';')[9]"))} IS NULL THEN 'bad_height'
+    END AS reason, line
+  FROM tree_lines) WHERE reason IS NOT NULL"""
+
+TREE_COUNT_BY_DISTRICT_SQL = f"SELECT district, count(*) AS n_lines FROM {_REC} GROUP BY district"
+
+TALLEST_TREE_BY_DISTRICT_SQL = f"""WITH v AS (SELECT * FROM {_REC} WHERE district IS NOT NULL AND height IS NOT NULL),
+m AS (SELECT district, count(*) AS n_valid, max(height) AS max_height FROM v GROUP BY district)
+SELECT m.district, m.n_valid, m.max_height, list_sort(list(DISTINCT v.gps)) AS gps_list
+FROM m JOIN v ON v.district = m.district AND v.height = m.max_height
+GROUP BY m.district, m.n_valid, m.max_height ORDER BY m.district"""
+
+TALLEST_TREE_BY_GENUS_SQL = f"""WITH v AS (SELECT * FROM {_REC} WHERE n_fields >= 12 AND genus <> '' AND height IS NOT NULL),
+m AS (SELECT genus, max(height) AS max_height FROM v GROUP BY genus)
+SELECT m.genus, m.max_height, list(v.line_id ORDER BY v.line_id) AS line_ids
+FROM m JOIN v ON v.genus = m.genus AND v.height = m.max_height GROUP BY m.genus, m.max_height"""
+
+GENUS_COUNT_BY_DISTRICT_SQL = f"""SELECT district, count(*) AS n_lines, count(DISTINCT genus) AS n_genera
+FROM {_REC} WHERE district IS NOT NULL AND n_fields >= 12 AND genus <> '' GROUP BY district ORDER BY district"""
+
+DUPLICATE_TREE_LINES_SQL = f"""SELECT line, count(*) AS n_copies, min(line_id) AS keep_line_id,
+  list(line_id ORDER BY line_id) AS line_ids
+FROM tree_lines WHERE line_no <> 1 AND {duckdb_sql.strip('line')} <> '' GROUP BY line HAVING count(*) > 1"""
+
+HEIGHT_STATS_BY_GENUS_SQL = f"""SELECT genus, count(*) AS n, avg(height) AS mean_height, stddev_samp(height) AS std_height,
+  min(height) AS min_height, max(height) AS max_height
+FROM {_REC} WHERE n_fields >= 12 AND genus <> '' AND isfinite(height) GROUP BY genus"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ormeau.functions.strings import WHITESPACE, split_tokens
 from ormeau.operators.ranking import top_k
+from ormeau.plans import duckdb_sql
 from ormeau.sources.tables import read_table
 
 # Runs of any Unicode whitespace character (Python's str.isspace() set).
@@ -116,3 +117,26 @@ def approx_distinct_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_top_words(read_table(spark, data_dir, "text_lines"))
+
+
+# DuckDB statements of what the jobs above return, over a view ``text_lines``.
+_TOKENS = duckdb_sql.tokens()
+
+WORD_COUNT_SQL = f"SELECT word, count(*) AS count FROM {_TOKENS} GROUP BY word"
+
+WORD_COUNT_MIN_COUNT_SQL = f"SELECT word, count(*) AS count FROM {_TOKENS} GROUP BY word HAVING count(*) >= 5"
+
+WORD_COUNT_BY_FILE_SQL = f"SELECT file_name, word, count(*) AS count FROM {_TOKENS} GROUP BY file_name, word"
+
+TOP_WORDS_SQL = f"""SELECT rk::INTEGER AS rk, word, count FROM (
+  SELECT word, count, row_number() OVER (ORDER BY count DESC, word ASC) AS rk
+  FROM (SELECT word, count(*) AS count FROM {_TOKENS} GROUP BY word)) WHERE rk <= 100 ORDER BY rk"""
+
+WORD_COUNT_NORMALIZED_SQL = f"""SELECT word, count(*) AS count FROM (
+  SELECT lower(regexp_replace(piece, '^[^\\pL\\pN]+|[^\\pL\\pN]+$', '', 'g')) AS word
+  FROM (SELECT unnest(regexp_split_to_array(line, '{duckdb_sql.WS_CLASS}+')) AS piece FROM text_lines))
+WHERE word <> '' GROUP BY word"""
+
+HEAVY_HITTER_WORDS_SQL = f"""SELECT word, count AS est_count FROM (
+  SELECT word, count(*) AS count, sum(count(*)) OVER () AS total FROM {_TOKENS} GROUP BY word)
+WHERE count >= 0.001 * total"""
