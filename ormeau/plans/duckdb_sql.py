@@ -83,10 +83,12 @@ def scores(min_n: int = 30, t: float = 0.75, source: str = "ratings") -> str:
       WHERE n >= {min_n} AND min_resid < -{t} AND max_resid > {t} AND resid_std IS NOT NULL)"""
 
 
-def membership() -> str:
-    """(movie_id, title, genre) per distinct genre; NULL genre for NULL genres."""
-    return """(SELECT movie_id, title, g.genre FROM (SELECT DISTINCT movie_id, title, genres FROM movies) c
-      LEFT JOIN LATERAL (SELECT DISTINCT unnest(string_split(c.genres, '|')) AS genre) g ON true)"""
+def membership(keep_genreless: bool = True) -> str:
+    """(movie_id, title, genre) per distinct genre; with ``keep_genreless`` a
+    film with NULL genres has one row with a NULL genre, else none."""
+    sql = """(SELECT movie_id, title, g.genre FROM (SELECT DISTINCT movie_id, title, genres FROM movies) c
+      LEFT JOIN LATERAL (SELECT DISTINCT unnest(string_split(c.genres, '|')) AS genre) g ON true"""
+    return sql + (")" if keep_genreless else " WHERE c.genres IS NOT NULL)")
 
 
 def current() -> str:

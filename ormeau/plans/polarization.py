@@ -85,9 +85,9 @@ def top_polarizing(scores: DataFrame, movies: DataFrame, k: int = 25) -> DataFra
 
 
 def _scores_by_genre(scores: DataFrame, movies: DataFrame) -> DataFrame:
-    """Scores with one row per (film, genre); films missing from the catalog
-    or without genres land once in the NULL genre."""
-    return scores.join(genre_membership(movies), "movie_id", "left")
+    """Scores with one row per (film, genre).  Films missing from the catalog
+    or without genres land once in the NULL genre, with a NULL title."""
+    return scores.join(genre_membership(movies, keep_genreless=False), "movie_id", "left")
 
 
 def top_polarizing_by_genre(scores: DataFrame, movies: DataFrame, n_per_genre: int = 5) -> DataFrame:
@@ -183,12 +183,13 @@ WHERE rk <= 25 ORDER BY rk"""
 TOP_POLARIZING_BY_GENRE_SQL = f"""SELECT genre, rk::INTEGER AS rk, movie_id, title, n, resid_std, balance, controversy FROM (
   SELECT g.genre, s.movie_id, g.title, s.n, s.resid_std, s.balance, s.controversy,
     row_number() OVER (PARTITION BY g.genre ORDER BY s.controversy DESC, s.resid_std DESC, s.n DESC, s.movie_id) AS rk
-  FROM {duckdb_sql.scores()} s LEFT JOIN {duckdb_sql.membership()} g USING (movie_id))
+  FROM {duckdb_sql.scores()} s LEFT JOIN {duckdb_sql.membership(keep_genreless=False)} g USING (movie_id))
 WHERE rk <= 5 ORDER BY genre NULLS FIRST, rk"""
 
 GENRE_POLARIZATION_SUMMARY_SQL = f"""SELECT g.genre, count(*) AS n_eligible, avg(s.controversy) AS mean_controversy,
   max(s.controversy) AS max_controversy, avg(s.resid_std) AS mean_resid_std
-FROM {duckdb_sql.scores()} s LEFT JOIN {duckdb_sql.membership()} g USING (movie_id) GROUP BY g.genre"""
+FROM {duckdb_sql.scores()} s LEFT JOIN {duckdb_sql.membership(keep_genreless=False)} g USING (movie_id)
+GROUP BY g.genre"""
 
 ELIGIBILITY_GRID_SQL = f"""SELECT p.min_n::INTEGER AS min_n, p.t::DOUBLE AS t,
   count(f.movie_id) AS n_eligible, max(f.controversy) AS max_controversy

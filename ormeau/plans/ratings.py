@@ -62,13 +62,16 @@ def movie_genre_pairs(movies: DataFrame) -> DataFrame:
     )
 
 
-def genre_membership(movies: DataFrame) -> DataFrame:
-    """(movie_id, title, genre) for every distinct genre of every catalog film;
-    a film with NULL genres belongs once to the NULL genre."""
+def genre_membership(movies: DataFrame, keep_genreless: bool = True) -> DataFrame:
+    """(movie_id, title, genre) for every distinct genre of every catalog film.
+
+    With ``keep_genreless`` a film with NULL genres belongs once to the NULL
+    genre; without it such a film has no row at all.
+    """
     catalog = movies.select("movie_id", "title", "genres").distinct()
-    return catalog.select(
-        "movie_id", "title", F.explode_outer(F.array_distinct(F.split(F.col("genres"), r"\|", -1))).alias("genre")
-    )
+    pieces = F.array_distinct(F.split(F.col("genres"), r"\|", -1))
+    explode = F.explode_outer if keep_genreless else F.explode
+    return catalog.select("movie_id", "title", explode(pieces).alias("genre"))
 
 
 def genre_movie_counts(movies: DataFrame) -> DataFrame:

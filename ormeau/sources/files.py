@@ -55,11 +55,16 @@ def scan_delimited(lines: DataFrame, line_col: str = "line", sep: str = ";") ->
     return lines.withColumn("fields", split_fields(F.col(line_col), sep))
 
 
+# On read, an unquoted empty field is NULL and a quoted one ("") the empty
+# string; the explicit marker keeps Spark from also mapping "" to NULL.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\\N"}
+
+
 def scan_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read headed ratings CSV files with a declared schema."""
-    return spark.read.options(**CSV_OPTIONS).schema(RATINGS_CSV_SCHEMA).csv(path)
+    return spark.read.options(**CSV_READ_OPTIONS).schema(RATINGS_CSV_SCHEMA).csv(path)
 
 
 def scan_movies_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the headed film catalog CSV with RFC 4180 quoting and a declared schema."""
-    return spark.read.options(**CSV_OPTIONS).schema(MOVIES_CSV_SCHEMA).csv(path)
+    return spark.read.options(**CSV_READ_OPTIONS).schema(MOVIES_CSV_SCHEMA).csv(path)
