@@ -8,90 +8,72 @@ surrounding Unicode whitespace ignored):
 * indexed   -- the first three parts, extra parts ignored, no range checks;
 * zipped    -- every part must parse, the first three are weighted
                3600/60/1, fewer parts simply contribute less.
+
+``with_clock_values`` computes all three in stacked projections: the split
+and the stripped parts are computed once and reused, since Spark keeps
+projections apart when merging them would repeat costly expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ormeau.functions.numbers import INTEGER_PATTERN, bounded_integer, is_integer_text, parse_integer
+from ormeau.functions.numbers import INTEGER_PATTERN, is_integer_text
 from ormeau.functions.strings import WHITESPACE, strip_ws
 
 # Status values of strict validation, in the order the checks are applied.
 STATUSES = ("format", "not_integer", "hour", "minute", "second", "ok")
 
+# Weights of the hour, minute and second parts.
 WEIGHTS = (3600, 60, 1)
 
-
-def _parts(hms: Column) -> Column:
-    return F.split(hms, ":", -1)
+OUTPUTS = ("clock_status", "strict_seconds", "indexed_seconds", "zipped_seconds")
 
 
-def _part(parts: Column, i: int) -> Column:
-    return strip_ws(F.get(parts, F.lit(i)))
+def with_clock_values(df: DataFrame, hms: str = "hms") -> DataFrame:
+    """Add clock_status, strict_seconds, indexed_seconds and zipped_seconds."""
+    split = df.withColumn("_parts", F.split(F.col(hms), ":", -1))
+    parts = split.select(
+        "*",
+        F.size("_parts").alias("_n"),
+        *[strip_ws(F.get(F.col("_parts"), F.lit(i))).alias(f"_p{i}") for i in range(3)],
+        F.forall(
+            "_parts",
+            lambda p: F.coalesce(F.btrim(p, F.lit(WHITESPACE)).rlike(INTEGER_PATTERN), F.lit(False))
+            & F.btrim(p, F.lit(WHITESPACE)).try_cast("bigint").isNotNull(),
+        ).alias("_all_int"),
+    )
+    values = parts.select(
+        "*",
+        *[is_integer_text(F.col(f"_p{i}")).alias(f"_ok{i}") for i in range(3)],
+        *[F.col(f"_p{i}").try_cast("bigint").alias(f"_v{i}") for i in range(3)],
+        *[F.col(f"_p{i}").try_cast("decimal(38,0)").alias(f"_d{i}") for i in range(3)],
+    )
 
+    def in_range(i: int, hi: int):
+        return F.coalesce(F.col(f"_d{i}").between(0, hi), F.lit(False))
 
-def clock_status(hms: Column) -> Column:
-    """First failing strict check of a reading, or 'ok'."""
-    parts = _parts(strip_ws(hms))
-    h, m, s = (_part(parts, i) for i in range(3))
-    hv, mv, sv = (bounded_integer(p) for p in (h, m, s))
-    return (
-        F.when(hms.isNull() | (F.size(parts) != 3), F.lit("format"))
-        .when(~(is_integer_text(h) & is_integer_text(m) & is_integer_text(s)), F.lit("not_integer"))
-        .when(~hv.between(0, 23), F.lit("hour"))
-        .when(~mv.between(0, 59), F.lit("minute"))
-        .when(~sv.between(0, 59), F.lit("second"))
+    status = (
+        F.when(F.col(hms).isNull() | (F.col("_n") != 3), F.lit("format"))
+        .when(~(F.col("_ok0") & F.col("_ok1") & F.col("_ok2")), F.lit("not_integer"))
+        .when(~in_range(0, 23), F.lit("hour"))
+        .when(~in_range(1, 59), F.lit("minute"))
+        .when(~in_range(2, 59), F.lit("second"))
         .otherwise(F.lit("ok"))
     )
-
-
-def strict_seconds(hms: Column, status: Column | None = None) -> Column:
-    """Seconds after midnight for readings whose strict status is 'ok', else NULL."""
-    status = clock_status(hms) if status is None else status
-    parts = _parts(strip_ws(hms))
-    h, m, s = (_part(parts, i).try_cast("bigint") for i in range(3))
-    return F.when(status == "ok", h * 3600 + m * 60 + s)
-
-
-def _weighted_sum(values: list[Column]) -> Column:
-    total = F.try_multiply(values[0], F.lit(WEIGHTS[0]).cast("bigint"))
-    for v, w in zip(values[1:], WEIGHTS[1:]):
-        total = F.try_add(total, F.try_multiply(v, F.lit(w).cast("bigint")))
-    return total
-
-
-def indexed_seconds(hms: Column) -> Column:
-    """3600*p1 + 60*p2 + p3 from the first three parts; no range checks.
-
-    NULL when there are fewer than three parts, one of the first three is not
-    an integer, or a value leaves the signed 64-bit range.
-    """
-    parts = _parts(hms)
-    values = [parse_integer(_part(parts, i)) for i in range(3)]
-    total = _weighted_sum(values)
-    return F.when((F.size(parts) >= 3) & values[0].isNotNull() & values[1].isNotNull() & values[2].isNotNull(), total)
-
-
-def zipped_seconds(hms: Column) -> Column:
-    """Weighted sum of the parts present; every part must be an integer.
-
-    The first three parts weigh 3600, 60 and 1; later parts must parse but add
-    nothing.  NULL on any bad part or on 64-bit overflow.
-    """
-    parts = _parts(hms)
-    all_integers = F.forall(
-        parts,
-        lambda p: F.coalesce(
-            F.btrim(p, F.lit(WHITESPACE)).rlike(INTEGER_PATTERN)
-            & F.btrim(p, F.lit(WHITESPACE)).try_cast("bigint").isNotNull(),
-            F.lit(False),
-        ),
+    v = [F.when(F.col(f"_ok{i}"), F.col(f"_v{i}")) for i in range(3)]
+    w = [F.lit(x).cast("bigint") for x in WEIGHTS]
+    indexed = F.when(
+        (F.col("_n") >= 3) & v[0].isNotNull() & v[1].isNotNull() & v[2].isNotNull(),
+        F.try_add(F.try_add(F.try_multiply(v[0], w[0]), F.try_multiply(v[1], w[1])), v[2]),
     )
-    n = F.size(parts)
-    values = [parse_integer(_part(parts, i)) for i in range(3)]
-    total = F.try_multiply(values[0], F.lit(3600).cast("bigint"))
-    total = F.when(n >= 2, F.try_add(total, F.try_multiply(values[1], F.lit(60).cast("bigint")))).otherwise(total)
-    total = F.when(n >= 3, F.try_add(total, values[2])).otherwise(total)
-    return F.when(hms.isNotNull() & all_integers, total)
+    zipped_sum = F.try_multiply(v[0], w[0])
+    zipped_sum = F.when(F.col("_n") >= 2, F.try_add(zipped_sum, F.try_multiply(v[1], w[1]))).otherwise(zipped_sum)
+    zipped_sum = F.when(F.col("_n") >= 3, F.try_add(zipped_sum, v[2])).otherwise(zipped_sum)
+    zipped = F.when(F.col(hms).isNotNull() & F.col("_all_int"), zipped_sum)
+    judged = values.select("*", status.alias("clock_status"), indexed.alias("indexed_seconds"),
+                           zipped.alias("zipped_seconds"))
+    strict = F.when(F.col("clock_status") == "ok", F.col("indexed_seconds"))
+    helpers = ["_parts", "_n", "_all_int"] + [f"{p}{i}" for p in ("_p", "_ok", "_v", "_d") for i in range(3)]
+    return judged.withColumn("strict_seconds", strict).drop(*helpers)

@@ -37,19 +37,3 @@ def parse_decimal(c: Column, finite_only: bool = False) -> Column:
 def parse_integer(c: Column) -> Column:
     """64-bit value of stripped integer text; NULL if malformed or out of range."""
     return F.when(is_integer_text(c), c.try_cast("bigint"))
-
-
-def bounded_integer(c: Column, max_digits: int = 9) -> Column:
-    """Value of integer text whose magnitude has at most ``max_digits`` digits
-    once leading zeros are dropped; NULL for malformed text.
-
-    Longer digit strings are valid integers that are simply too large for a
-    range check, so they map to a sentinel outside every small range instead
-    of to NULL.
-    """
-    sign = F.when(c.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
-    digits = F.regexp_replace(c, r"^[+-]?0*", "")
-    magnitude = F.when(digits == "", F.lit(0)).when(
-        F.length(digits) <= max_digits, digits.try_cast("bigint")
-    ).otherwise(F.lit(10 ** (max_digits + 1)))
-    return F.when(is_integer_text(c), sign * magnitude)

@@ -9,32 +9,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ormeau.functions.clock import clock_status, indexed_seconds, strict_seconds, zipped_seconds
+from ormeau.functions.clock import with_clock_values
 from ormeau.plans import duckdb_sql
 from ormeau.sources.tables import read_table
 
 
 def validate_clock_readings(readings: DataFrame) -> DataFrame:
     """reading_id, hms, seconds (NULL unless valid) and status of each reading."""
-    status = clock_status(F.col("hms"))
-    return readings.select(
-        "reading_id", "hms", strict_seconds(F.col("hms"), status).alias("seconds"), status.alias("status")
+    return with_clock_values(readings).select(
+        "reading_id", "hms", F.col("strict_seconds").alias("seconds"), F.col("clock_status").alias("status")
     )
 
 
 def clock_seconds_indexed(readings: DataFrame) -> DataFrame:
     """Seconds from the first three parts, without range checks."""
-    return readings.select("reading_id", "hms", indexed_seconds(F.col("hms")).alias("seconds"))
+    return with_clock_values(readings).select("reading_id", "hms", F.col("indexed_seconds").alias("seconds"))
 
 
 def clock_seconds_zipped(readings: DataFrame) -> DataFrame:
     """Seconds weighting the parts present; every part must be an integer."""
-    return readings.select("reading_id", "hms", zipped_seconds(F.col("hms")).alias("seconds"))
+    return with_clock_values(readings).select("reading_id", "hms", F.col("zipped_seconds").alias("seconds"))
 
 
 def clock_status_counts(readings: DataFrame) -> DataFrame:
     """Readings per validation status."""
-    return validate_clock_readings(readings).groupBy("status").agg(F.count(F.lit(1)).alias("n_readings"))
+    return (
+        with_clock_values(readings)
+        .groupBy(F.col("clock_status").alias("status"))
+        .agg(F.count(F.lit(1)).alias("n_readings"))
+    )
 
 
 def clock_hour_histogram(readings: DataFrame) -> DataFrame:
@@ -42,12 +45,10 @@ def clock_hour_histogram(readings: DataFrame) -> DataFrame:
 
     Stations are first reduced per (hour, station), then counted per hour.
     """
-    valid = readings.select("station", strict_seconds(F.col("hms")).alias("seconds")).where(
-        F.col("seconds").isNotNull()
-    )
-    per_station = valid.groupBy((F.col("seconds") / 3600).cast("int").alias("hour"), "station").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    valid = with_clock_values(readings).where(F.col("strict_seconds").isNotNull())
+    per_station = valid.groupBy(
+        (F.col("strict_seconds") / 3600).cast("int").alias("hour"), "station"
+    ).agg(F.count(F.lit(1)).alias("n"))
     return (
         per_station.groupBy("hour")
         .agg(F.sum("n").alias("n_readings"), F.count(F.lit(1)).alias("n_stations"))
@@ -57,12 +58,12 @@ def clock_hour_histogram(readings: DataFrame) -> DataFrame:
 
 def clock_status_by_station(readings: DataFrame) -> DataFrame:
     """Per station: readings, valid ones, NULL ones and the valid share."""
-    status = clock_status(F.col("hms"))
     return (
-        readings.groupBy("station")
+        with_clock_values(readings)
+        .groupBy("station")
         .agg(
             F.count(F.lit(1)).alias("n_readings"),
-            F.count(F.when(status == "ok", F.lit(1))).alias("n_ok"),
+            F.count(F.when(F.col("clock_status") == "ok", F.lit(1))).alias("n_ok"),
             F.count(F.when(F.col("hms").isNull(), F.lit(1))).alias("n_null"),
         )
         .withColumn("share_ok", F.col("n_ok") / F.col("n_readings"))
@@ -72,19 +73,14 @@ def clock_status_by_station(readings: DataFrame) -> DataFrame:
 def clock_converter_comparison(readings: DataFrame) -> DataFrame:
     """Readings on which the strict, indexed and zipped converters disagree
     (NULL equal only to NULL)."""
-    status = clock_status(F.col("hms"))
-    out = readings.select(
-        "reading_id",
-        "hms",
-        status.alias("status"),
-        strict_seconds(F.col("hms"), status).alias("strict_seconds"),
-        indexed_seconds(F.col("hms")).alias("indexed_seconds"),
-        zipped_seconds(F.col("hms")).alias("zipped_seconds"),
-    )
+    judged = with_clock_values(readings)
     agree = F.col("strict_seconds").eqNullSafe(F.col("indexed_seconds")) & F.col("indexed_seconds").eqNullSafe(
         F.col("zipped_seconds")
     )
-    return out.where(~agree)
+    return judged.where(~agree).select(
+        "reading_id", "hms", F.col("clock_status").alias("status"), "strict_seconds", "indexed_seconds",
+        "zipped_seconds",
+    )
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ormeau.functions.clock import clock_status, strict_seconds
+from ormeau.plans.clock import validate_clock_readings
 from ormeau.plans.polarization import polarization_scores
 from ormeau.plans.ratings import RATING_COLUMNS, rating_status
 from ormeau.plans.trees import parse_tree_lines
@@ -186,10 +186,7 @@ def start_clock_validation(readings: DataFrame, out: str, checkpoint: str,
     """Judge each arriving reading alone; valid ones are appended to
     ``out/valid`` and the others, with their status, to ``out/quarantine``
     through Spark's exactly-once file sink."""
-    status = clock_status(F.col("hms"))
-    judged = readings.select(
-        "reading_id", "hms", strict_seconds(F.col("hms"), status).alias("seconds"), status.alias("status")
-    )
+    judged = validate_clock_readings(readings)
     return [
         start(judged.where(F.col("status") == "ok"), f"{checkpoint}/valid", path=f"{out}/valid", trigger=trigger),
         start(judged.where(F.col("status") != "ok"), f"{checkpoint}/quarantine", path=f"{out}/quarantine",
