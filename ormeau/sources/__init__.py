@@ -2,7 +2,7 @@
 report and table sinks."""
 
 from ormeau.sources.tables import SCHEMAS, read_table
-from ormeau.sources.files import scan_text, skip_file_headers, scan_delimited, scan_ratings_csv, scan_movies_csv
+from ormeau.sources.files import read_lines, scan_text, skip_file_headers, scan_delimited, scan_ratings_csv, scan_movies_csv
 from ormeau.sources.sinks import (
     write_text_folder,
     write_text_report,
@@ -15,6 +15,7 @@ from ormeau.sources.sinks import (
 __all__ = [
     "SCHEMAS",
     "read_table",
+    "read_lines",
     "scan_text",
     "skip_file_headers",
     "scan_delimited",

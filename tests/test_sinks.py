@@ -60,3 +60,19 @@ def test_scan_text_and_header_skip(spark, scratch):
             f.write(body)
     lines = files.skip_file_headers(files.scan_text(spark, scratch))
     assert sorted((r.file_name, r.line) for r in lines.collect()) == [("a.txt", "x"), ("a.txt", "y"), ("b.txt", "z")]
+
+
+def test_read_lines_numbers_lines_exactly(spark, scratch):
+    bodies = {"b.csv": "".join(f"row {i}\n" for i in range(1, 2001)), "a.csv": "head\r\nx\r\n\r\ny\r\n"}
+    for name, body in bodies.items():
+        with open(os.path.join(scratch, name), "w", newline="") as f:
+            f.write(body)
+    # Small splits force the long file across several tasks.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = [(r.line_id, r.file_name, r.line_no, r.line) for r in files.read_lines(spark, scratch).orderBy("line_id").collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = [(1, "a.csv", 1, "head"), (2, "a.csv", 2, "x"), (3, "a.csv", 3, ""), (4, "a.csv", 4, "y")]
+    want += [(4 + i, "b.csv", i, f"row {i}") for i in range(1, 2001)]
+    assert got == want
