@@ -1,7 +1,7 @@
 """Reusable relational steps built from Spark's own operators."""
 
-from ormeau.operators.ranking import top_k, top_n_per_group, group_leaders, first_by
-from ormeau.operators.collections import sorted_values, sorted_values_ignore_case
+from ormeau.operators.ranking import top_k, top_n_per_group, group_leaders, first_by, extreme_record, leader_labels
+from ormeau.operators.collections import sorted_values, sorted_values_ignore_case, value_catalog
 from ormeau.operators.duplicates import exact_duplicates
 from ormeau.operators.versions import latest_versions
 from ormeau.operators.lookup import attach_once, with_total
@@ -11,6 +11,9 @@ __all__ = [
     "top_n_per_group",
     "group_leaders",
     "first_by",
+    "extreme_record",
+    "leader_labels",
+    "value_catalog",
     "sorted_values",
     "sorted_values_ignore_case",
     "exact_duplicates",

@@ -23,3 +23,10 @@ def sorted_values_ignore_case(df: DataFrame, key: str, value: str, out: str) ->
     pairs = df.select(key, value).distinct()
     ordered = F.array_sort(F.collect_list(F.struct(F.lower(F.col(value)).alias("k"), F.col(value).alias("v"))))
     return pairs.groupBy(key).agg(F.transform(ordered, lambda x: x["v"]).alias(out))
+
+
+def value_catalog(df: DataFrame, key: str, value: str, out: str = "values") -> DataFrame:
+    """Distinct non-blank ``value`` per non-blank ``key``, ordered ignoring
+    case; rows ordered ignoring case too.  Groups stay case-sensitive."""
+    usable = df.where((F.col(key) != "") & (F.col(value) != ""))
+    return sorted_values_ignore_case(usable, key, value, out).orderBy(F.lower(key), key)

@@ -14,6 +14,21 @@ from ormeau.plans import duckdb_sql
 from ormeau.sources.tables import read_table
 
 
+def validate_clock_times(df: DataFrame, hms: str = "hms") -> DataFrame:
+    """Add ``seconds`` (NULL unless valid) and ``status`` for column ``hms``."""
+    judged = with_clock_values(df, hms)
+    return judged.select(*df.columns, F.col("strict_seconds").alias("seconds"), F.col("clock_status").alias("status"))
+
+
+def clock_to_seconds(df: DataFrame, hms: str = "hms", mode: str = "indexed") -> DataFrame:
+    """Add ``seconds`` for column ``hms`` without range checks; ``mode`` is
+    'indexed' (first three parts) or 'zipped' (weighted parts present)."""
+    if mode not in ("indexed", "zipped"):
+        raise ValueError(f"unknown mode {mode!r}")
+    judged = with_clock_values(df, hms)
+    return judged.select(*df.columns, F.col(f"{mode}_seconds").alias("seconds"))
+
+
 def validate_clock_readings(readings: DataFrame) -> DataFrame:
     """reading_id, hms, seconds (NULL unless valid) and status of each reading."""
     return with_clock_values(readings).select(

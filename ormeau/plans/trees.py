@@ -61,8 +61,13 @@ def tag_districts(tree_lines: DataFrame) -> DataFrame:
     )
 
 
+def assign_district(df: DataFrame, commune: str = "commune", out: str = "district") -> DataFrame:
+    """Add the Paris district (1..20, else NULL) named in column ``commune``."""
+    return df.withColumn(out, district_of(F.col(commune)))
+
+
 def _with_district(records: DataFrame) -> DataFrame:
-    return records.withColumn("district", district_of(F.col("commune")))
+    return assign_district(records)
 
 
 def tallest_tree(tree_lines: DataFrame) -> DataFrame:

@@ -27,6 +27,15 @@ def tokens(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return lines.select(*keep, F.explode(split_tokens(F.col("line"))).alias("word"))
 
 
+def word_frequencies(df: DataFrame, text: str = "line", min_count: int | None = None) -> DataFrame:
+    """Occurrences of each token of column ``text`` (word, count), optionally
+    keeping tokens seen at least ``min_count`` times."""
+    counts = df.select(F.explode(split_tokens(F.col(text))).alias("word")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("count")
+    )
+    return counts if min_count is None else counts.where(F.col("count") >= min_count)
+
+
 def word_count(lines: DataFrame) -> DataFrame:
     """Occurrences of each distinct token; counts sum to the token total.
 

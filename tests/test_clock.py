@@ -75,3 +75,11 @@ def test_valid_times_agree_across_converters(spark):
 def test_status_counts_sum_to_readings(readings):
     total = sum(r.n_readings for r in clock.clock_status_counts(readings).collect())
     assert total == len(CASES)
+
+
+def test_table_level_converters_keep_other_columns(spark):
+    df = spark.createDataFrame([("a", "8:19"), ("b", "1:2:3")], "k string, t string")
+    assert [tuple(r) for r in clock.validate_clock_times(df, "t").orderBy("k").collect()] == [
+        ("a", "8:19", None, "format"), ("b", "1:2:3", 3723, "ok")]
+    assert [r.seconds for r in clock.clock_to_seconds(df, "t", "zipped").orderBy("k").collect()] == [29940, 3723]
+    assert [r.seconds for r in clock.clock_to_seconds(df, "t", "indexed").orderBy("k").collect()] == [None, 3723]

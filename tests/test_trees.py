@@ -81,3 +81,19 @@ def test_duplicate_lines_report_ids(spark):
     df = spark.createDataFrame(rows, "line_id bigint, file_name string, line_no bigint, line string")
     got = [(r.line, r.n_copies, r.keep_line_id, list(r.line_ids)) for r in trees.duplicate_tree_lines(df).collect()]
     assert got == [("x;1", 3, 2, [2, 3, 5])]
+
+
+def test_generic_operators_on_any_table(spark):
+    from ormeau.operators import extreme_record, leader_labels, value_catalog
+
+    df = spark.createDataFrame(
+        [("x", 3.0, 2, "B"), ("x", 3.0, 1, "a"), ("y", 1.0, 3, "c"), ("y", None, 4, "d"), ("", 9.0, 5, "")],
+        "k string, v double, pos int, lab string",
+    )
+    assert extreme_record(df, "v", ["pos"]).first().pos == 5
+    got = [(r.k, r.max_v, list(r.labels)) for r in leader_labels(df, "k", "v", "lab").orderBy("k").collect()]
+    assert got == [("", 9.0, [""]), ("x", 3.0, ["B", "a"]), ("y", 1.0, ["c"])]
+    cat = [(r.k, list(r.values)) for r in value_catalog(df, "k", "lab").collect()]
+    assert cat == [("x", ["a", "B"]), ("y", ["c", "d"])]
+    tagged = trees.assign_district(spark.createDataFrame([("PARIS 7E",)], "c string"), "c")
+    assert tagged.first().district == 7

@@ -83,3 +83,9 @@ def test_counts_do_not_depend_on_partitioning(spark):
     a = sorted(words.word_count(lines).collect())
     b = sorted(words.word_count(lines.repartition(7, F.col("line_id"))).collect())
     assert a == b
+
+
+def test_word_frequencies_on_any_text_column(spark):
+    df = spark.createDataFrame([("a a b",), ("b",)], "body string")
+    assert as_dict(words.word_frequencies(df, "body")) == {"a": 2, "b": 2}
+    assert as_dict(words.word_frequencies(df, "body", min_count=3)) == {}
