@@ -269,8 +269,13 @@ def genre_rating_means(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_raters_by_movie(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per film: exact rows and a HyperLogLog++ estimate of distinct raters."""
+def approx_distinct_raters_by_movie(ratings: DataFrame, rsd: float = 0.015) -> DataFrame:
+    """Per film: exact rows and a HyperLogLog++ estimate of distinct raters.
+
+    ``rsd`` 0.015 gives 2^13 registers per film (about 6 KB of partial state
+    per film and task); a 5 % error is then more than four standard errors,
+    and small counts are corrected to near-exact values.
+    """
     return (
         ratings.where(F.col("movie_id").isNotNull() & F.col("user_id").isNotNull())
         .groupBy("movie_id")
