@@ -14,14 +14,21 @@ from ormeau.sources.files import CSV_OPTIONS
 
 
 def shared_work_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide work folder: ``spark.checkpoint.dir``.
 
-    Jobs cut long lineages and keep streaming checkpoints there; it must be
-    on storage every executor shares, so it is never invented here.
+    Jobs cut long lineages and keep streaming checkpoints there, so it must
+    be storage every executor shares; it is read from the session, never
+    invented.  Without it, Spark's default streaming checkpoint location and
+    then a folder under the SQL warehouse (Spark's own shared location for
+    managed tables) are used.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    path = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.streaming.checkpointLocation", None)
+    )
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_ormeau_work"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
