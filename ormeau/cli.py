@@ -140,6 +140,10 @@ BATCH_TABLE_JOBS = {
     "polarization_on_current_ratings": lambda i: polarization.polarization_on_current(i.table("ratings")),
     "iterative_rating_debiasing": lambda i: factorization.iterative_debiasing(i.table("ratings")),
     "rating_prediction_model": lambda i: factorization.rating_prediction_model(i.table("ratings")),
+    "rating_prediction_accuracy": lambda i: factorization.rating_prediction_accuracy(i.table("ratings")),
+    "tree_height_outliers": lambda i: trees.tree_height_outliers(i.table("tree_lines")),
+    "polarization_by_release_decade": lambda i: polarization.polarization_by_release_decade(
+        polarization.polarization_scores(i.table("ratings")), i.table("movies")),
     "clock_seconds_indexed": lambda i: clock.clock_seconds_indexed(i.table("clock_readings")),
     "clock_seconds_zipped": lambda i: clock.clock_seconds_zipped(i.table("clock_readings")),
     "clock_status_counts": lambda i: clock.clock_status_counts(i.table("clock_readings")),

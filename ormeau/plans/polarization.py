@@ -142,6 +142,28 @@ def polarization_on_current(ratings: DataFrame, min_n: int = 30, t: float = 0.75
     return polarization_scores(latest, min_n, t)
 
 
+def release_decade(title) -> Column:
+    """Decade of the release year a title ends with, as in 'Heat (1995)'."""
+    year = F.regexp_extract(F.rtrim(title), r"\(([0-9]{4})\)$", 1)
+    return F.when(year != "", (F.floor(year.cast("int") / 10) * 10).cast("int"))
+
+
+def polarization_by_release_decade(scores: DataFrame, movies: DataFrame) -> DataFrame:
+    """Eligible polarizing films per release decade (from the title's year):
+    count, mean and maximum controversy.  Films missing from the catalog or
+    whose title has no year fall in the NULL decade."""
+    titles = movies.select("movie_id", "title").distinct()
+    return (
+        scores.join(titles, "movie_id", "left")
+        .groupBy(release_decade(F.col("title")).alias("decade"))
+        .agg(
+            F.count(F.lit(1)).alias("n_eligible"),
+            F.avg("controversy").alias("mean_controversy"),
+            F.max("controversy").alias("max_controversy"),
+        )
+    )
+
+
 def polarization_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return polarization_scores(read_table(spark, data_dir, "ratings"))
 
@@ -165,6 +187,11 @@ def polarization_eligibility_grid_job(spark: SparkSession, data_dir: str) -> Dat
     return eligibility_grid(read_table(spark, data_dir, "ratings"))
 
 
+def polarization_by_release_decade_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    scores = polarization_scores(read_table(spark, data_dir, "ratings"))
+    return polarization_by_release_decade(scores, read_table(spark, data_dir, "movies"))
+
+
 def polarization_on_current_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return polarization_on_current(read_table(spark, data_dir, "ratings"))
 
@@ -199,3 +226,10 @@ LEFT JOIN {duckdb_sql.film_stats()} f
 GROUP BY p.min_n, p.t"""
 
 POLARIZATION_ON_CURRENT_SQL = f"SELECT * FROM {duckdb_sql.scores(source=duckdb_sql.current())}"
+
+POLARIZATION_BY_RELEASE_DECADE_SQL = f"""SELECT
+  (floor(TRY_CAST(NULLIF(regexp_extract(rtrim(c.title), '\\(([0-9]{{4}})\\)$', 1), '') AS INTEGER) / 10) * 10)::INTEGER
+    AS decade,
+  count(*) AS n_eligible, avg(s.controversy) AS mean_controversy, max(s.controversy) AS max_controversy
+FROM {duckdb_sql.scores()} s LEFT JOIN (SELECT DISTINCT movie_id, title FROM movies) c USING (movie_id)
+GROUP BY 1"""

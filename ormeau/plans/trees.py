@@ -226,6 +226,32 @@ def height_quantiles_by_district(tree_lines: DataFrame, accuracy: int = 10000) -
     )
 
 
+def tree_height_outliers(tree_lines: DataFrame, factor: float = 10.0, accuracy: int = 10000) -> DataFrame:
+    """Lines whose height is implausible for their genus, for review before
+    height reports: not positive, or more than ``factor`` times above or below
+    the genus median (exports hold heights 100 times too large).
+
+    The genus median comes from a mergeable quantile sketch (rank error at
+    most n/accuracy), one small row per genus joined back to the lines.
+    """
+    rec = parse_tree_lines(tree_lines).where(
+        (F.col("n_fields") >= 12) & (F.col("genus") != "") & (F.abs(F.col("height")) < F.lit(float("inf")))
+    )
+    medians = rec.where(F.col("height") > 0).groupBy("genus").agg(
+        F.percentile_approx("height", 0.5, accuracy).alias("genus_median")
+    )
+    reason = (
+        F.when(F.col("height") <= 0, F.lit("not_positive"))
+        .when(F.col("height") > F.col("genus_median") * factor, F.lit("too_tall"))
+        .when(F.col("height") * factor < F.col("genus_median"), F.lit("too_short"))
+    )
+    return (
+        rec.join(medians, "genus", "left")
+        .select("line_id", "genus", "height", "genus_median", reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
+    )
+
+
 # Jobs over a data folder holding tree_lines.parquet.
 
 def tree_lines_parse_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,6 +306,10 @@ def height_stats_by_genus_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return height_stats_by_genus(read_table(spark, data_dir, "tree_lines"))
 
 
+def tree_height_outliers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tree_height_outliers(read_table(spark, data_dir, "tree_lines"))
+
+
 def height_quantiles_by_district_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return height_quantiles_by_district(read_table(spark, data_dir, "tree_lines"))
 

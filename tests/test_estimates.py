@@ -87,3 +87,12 @@ def test_debiasing_does_not_depend_on_partitioning(spark):
     b = {r.movie_id: r.b_i for r in factorization.iterative_debiasing(small.repartition(5), rounds=3).collect()}
     assert a.keys() == b.keys()
     assert all(a[k] == pytest.approx(b[k], abs=1e-9) for k in a)
+
+
+def test_accuracy_report_ranks_models_on_held_out_pairs(spark, data):
+    df = read_table(spark, data, "ratings")
+    got = {r.model: r for r in factorization.rating_prediction_accuracy(df).collect()}
+    assert set(got) == {"global_mean", "offsets", "factors"}
+    assert len({r.n for r in got.values()}) == 1 and got["offsets"].n > 0
+    assert got["offsets"].rmse < got["global_mean"].rmse
+    assert got["factors"].rmse < got["global_mean"].rmse

@@ -97,3 +97,13 @@ def test_generic_operators_on_any_table(spark):
     assert cat == [("x", ["a", "B"]), ("y", ["c", "d"])]
     tagged = trees.assign_district(spark.createDataFrame([("PARIS 7E",)], "c string"), "c")
     assert tagged.first().district == 7
+
+
+def test_height_outliers_against_exact_medians(spark):
+    # Made-up export lines: genus A has heights 10..14 plus a 100x entry and a zero.
+    heights = ["10", "11", "12", "13", "14", "1200", "0", "0.5"]
+    lines = ["h"] + [f"g{i};;;PARIS 1E;;;a;1;{h};;;A;s" for i, h in enumerate(heights)] + ["g;;;x;;;a;1;5;;;B;s"]
+    rows = [(i + 1, "f", i + 1, line) for i, line in enumerate(lines)]
+    df = spark.createDataFrame(rows, "line_id bigint, file_name string, line_no bigint, line string")
+    got = {r.height: (r.reason, r.genus_median) for r in trees.tree_height_outliers(df).collect()}
+    assert got == {1200.0: ("too_tall", 12.0), 0.0: ("not_positive", 12.0), 0.5: ("too_short", 12.0)}
