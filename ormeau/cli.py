@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ormeau.plans import clock, factorization, polarization, ratings, trees, words
+from ormeau.session import apply_settings, scale_settings
 from ormeau.sources import files, sinks
 from ormeau.sources.tables import read_table
 from ormeau.streaming import jobs as streaming
@@ -184,6 +185,7 @@ def main(argv: list[str] | None = None) -> int:
         c.add_argument("--movies-csv")
         c.add_argument("--text-files")
         c.add_argument("--tree-files")
+        c.add_argument("--input-bytes", type=int, help="approximate input size, to size shuffles and splits")
         if name == "stream":
             c.add_argument("--checkpoint", required=True)
             c.add_argument("--interval", default=None, help="processing-time trigger; default: run to completion")
@@ -193,6 +195,8 @@ def main(argv: list[str] | None = None) -> int:
         print("stream:", ", ".join(sorted(STREAM_JOBS)))
         return 0
     spark = SparkSession.builder.appName(f"ormeau-{args.job}").getOrCreate()
+    if args.input_bytes:
+        apply_settings(spark, scale_settings(args.input_bytes))
     if args.command == "run":
         run(spark, args.job, Inputs(spark, args), args.out)
         return 0

@@ -76,3 +76,12 @@ def test_read_lines_numbers_lines_exactly(spark, scratch):
     want = [(1, "a.csv", 1, "head"), (2, "a.csv", 2, "x"), (3, "a.csv", 3, ""), (4, "a.csv", 4, "y")]
     want += [(4 + i, "b.csv", i, f"row {i}") for i in range(1, 2001)]
     assert got == want
+
+
+def test_scale_settings_grow_with_input():
+    from ormeau.session import scale_settings
+
+    small, big = scale_settings(10 << 30), scale_settings(100 << 40)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
