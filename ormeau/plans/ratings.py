@@ -189,32 +189,50 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
     return latest.select("user_id", "movie_id", "rating", "rated_at", "ingested_at", "n_versions")
 
 
-def upsert_current_ratings(spark: SparkSession, updates: DataFrame, table_dir: str) -> DataFrame:
+def upsert_current_ratings(spark: SparkSession, updates: DataFrame, table_dir: str, buckets: int = 256) -> DataFrame:
     """Merge rating rows into the current-ratings table under ``table_dir``.
 
-    The table keeps two Parquet folders: ``versions`` holds every distinct
-    usable (user, film, rating, rated_at, ingested_at) row once, and
-    ``current`` the latest version of each pair with its version count.  New
-    versions are appended after an anti-join against the log, so rerunning a
-    batch, or restarting after a failed run, adds nothing twice; ``current``
-    is then rebuilt from the log.  Returns the rebuilt current table.
+    The table keeps two Parquet folders partitioned by ``bucket``, a hash of
+    (user, film): ``versions`` holds every distinct usable (user, film,
+    rating, rated_at, ingested_at) row once, and ``current`` the latest
+    version of each pair with its version count.  A merge touches only the
+    buckets its rows hash to: new versions are appended after an anti-join
+    against those buckets of the log, then those buckets of ``current`` are
+    rebuilt from the log and replaced (dynamic partition overwrite).
+    Rerunning a batch, or restarting after a failed run, adds nothing twice
+    and yields the same table.  Returns the current table.
     """
     from pyspark.errors import AnalysisException
 
     versions_path = f"{table_dir.rstrip('/')}/versions"
     current_path = f"{table_dir.rstrip('/')}/current"
-    usable = updates.where(
-        F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & F.col("rating").isNotNull()
-    ).select(*RATING_COLUMNS).distinct()
+    bucket = F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(buckets)).cast("int")
+    usable = (
+        updates.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & F.col("rating").isNotNull())
+        .select(*RATING_COLUMNS)
+        .distinct()
+        .withColumn("bucket", bucket)
+        .persist()
+    )
+    # At most ``buckets`` small integers: a bounded list for static partition pruning.
+    touched = [r.bucket for r in usable.select("bucket").distinct().collect()]
     try:
-        seen = spark.read.parquet(versions_path)
-        fresh = usable.join(seen, RATING_COLUMNS, "left_anti")
+        seen = spark.read.parquet(versions_path).where(F.col("bucket").isin(touched))
+        fresh = usable.join(seen, [*RATING_COLUMNS, "bucket"], "left_anti")
     except AnalysisException:
         fresh = usable
-    fresh.write.mode("append").parquet(versions_path)
-    log = spark.read.parquet(versions_path)
-    current_ratings(log).write.mode("overwrite").parquet(current_path)
-    return spark.read.parquet(current_path)
+    fresh.write.mode("append").partitionBy("bucket").parquet(versions_path)
+    usable.unpersist()
+    if touched:
+        log = spark.read.parquet(versions_path).where(F.col("bucket").isin(touched))
+        rebuilt = current_ratings(log).withColumn("bucket", bucket)
+        (
+            rebuilt.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket")
+            .parquet(current_path)
+        )
+    return spark.read.parquet(current_path).drop("bucket")
 
 
 def orphan_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:

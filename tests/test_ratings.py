@@ -111,3 +111,19 @@ def test_upsert_is_idempotent(spark, scratch):
 def test_catalog_load_collapses_copies(spark, movies):
     got = sorted((r.movie_id, r.genre_list) for r in ratings.load_catalog(movies).collect())
     assert got == [(10, ["Drama", "War"]), (20, None)]
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, scratch):
+    import os
+
+    t1, t2 = T0, T0 + datetime.timedelta(days=1)
+    first = spark.createDataFrame([(u, 1, 3.0, t1, t1) for u in range(1, 41)], SCHEMA)
+    ratings.upsert_current_ratings(spark, first, scratch, buckets=8)
+    before = {d: os.listdir(os.path.join(scratch, "current", d)) for d in os.listdir(os.path.join(scratch, "current"))
+              if d.startswith("bucket=")}
+    update = spark.createDataFrame([(7, 1, 5.0, t2, t2)], SCHEMA)
+    got = ratings.upsert_current_ratings(spark, update, scratch, buckets=8)
+    after = {d: os.listdir(os.path.join(scratch, "current", d)) for d in before}
+    assert sum(before[d] != after[d] for d in before) == 1
+    rows = {r.user_id: (r.rating, r.n_versions) for r in got.collect()}
+    assert len(rows) == 40 and rows[7] == (5.0, 2) and rows[8] == (3.0, 1)
