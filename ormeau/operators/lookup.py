@@ -18,7 +18,7 @@ def attach_once(df: DataFrame, lookup: DataFrame, on: Sequence[str], cols: Seque
 def with_total(df: DataFrame, measure: str, out: str) -> DataFrame:
     """Add the column sum of ``measure`` over all rows as ``out``.
 
-    The total is one aggregated row, joined to every row by broadcast.
+    The total is a scalar subquery: computed once by a global aggregate and
+    used as a constant, with no join.
     """
-    total = df.agg(F.sum(measure).alias(out)).withColumn("_one", F.lit(1))
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").drop("_one")
+    return df.withColumn(out, df.agg(F.sum(measure)).scalar())

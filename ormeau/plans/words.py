@@ -91,13 +91,8 @@ def approx_top_words(lines: DataFrame, support: float = 0.001) -> DataFrame:
     count is exact and every heavy hitter is reported.
     """
     counts = word_count(lines)
-    total = counts.agg(F.sum("count").alias("_n")).withColumn("_one", F.lit(1))
-    return (
-        counts.withColumn("_one", F.lit(1))
-        .join(F.broadcast(total), "_one")
-        .where(F.col("count") >= F.col("_n") * support)
-        .select("word", F.col("count").alias("est_count"))
-    )
+    total = counts.agg(F.sum("count")).scalar()
+    return counts.where(F.col("count") >= total * support).select("word", F.col("count").alias("est_count"))
 
 
 def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:

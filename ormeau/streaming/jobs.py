@@ -166,8 +166,8 @@ def polarization_result(spark: SparkSession, out: str) -> DataFrame:
     """Scores of the latest processed batch (empty if it had no eligible film)."""
     history = read_changelog(spark, f"{out}/history", SCHEMAS["ratings"])
     scores = read_changelog(spark, f"{out}/scores", SCORES_SCHEMA)
-    last = history.agg(F.max(BATCH_COL).alias(BATCH_COL))
-    return scores.join(F.broadcast(last), BATCH_COL, "left_semi").drop(BATCH_COL)
+    last = history.agg(F.max(BATCH_COL)).scalar()
+    return scores.where(F.col(BATCH_COL) == last).drop(BATCH_COL)
 
 
 def streaming_polarization_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
