@@ -6,7 +6,7 @@ import pytest
 
 from ormeau.plans import clock
 
-# (input, strict seconds or status, indexed, zipped)
+# Made-up readings for these tests: (input, strict seconds or status, indexed, zipped).
 CASES = [
     ("8:19:22", 29962, 29962, 29962),
     ("0:0:0", 0, 0, 0),

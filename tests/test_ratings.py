@@ -10,6 +10,7 @@ from ormeau.plans import polarization, ratings
 
 T0 = datetime.datetime(2020, 1, 1)
 SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz, ingested_at timestamp_ntz"
+# Made-up ratings of three films by four users.
 GRID = {1: (5, 1, 3), 2: (1, 4, 4), 3: (5, 4, 3), 4: (1, 2, 3)}
 
 

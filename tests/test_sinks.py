@@ -15,6 +15,7 @@ def part_files(path, suffix):
 
 
 def test_csv_report_round_trip_keeps_quotes_spaces_and_order(spark, scratch):
+    # Made-up catalog rows with quotes, commas and trailing spaces.
     rows = [(2, 'Say "Hi", Bob (2001)', "Drama|War"), (1, "Tail space ", None), (3, "Ωmega, The", "")]
     df = spark.createDataFrame(rows, "movie_id bigint, title string, genres string")
     out = os.path.join(scratch, "top.csv")

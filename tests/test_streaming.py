@@ -114,6 +114,7 @@ def test_closed_days_drop_rows_later_than_allowance(spark, scratch):
 
     schema = SCHEMAS["ratings"]
     d = datetime.datetime
+    # Made-up ratings: two on time, then two that arrive late for their days.
     first = [(1, 1, 4.0, d(2020, 1, 1, 10), d(2020, 1, 1, 10)), (1, 2, 3.0, d(2020, 1, 5, 10), d(2020, 1, 5, 10))]
     late = [(2, 1, 2.0, d(2020, 1, 1, 12), d(2020, 1, 6)), (2, 2, 5.0, d(2020, 1, 5, 12), d(2020, 1, 6))]
     landing = os.path.join(scratch, "landing")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ormeau.functions.districts import district_of
 from ormeau.plans import trees
 
+# A made-up export for these tests: header, ties, a decimal comma, short and empty lines.
 EXPORT = [
     "gps;;;commune;;;adresse;circ;hauteur;;;genre;espece",
     "g1;;;PARIS 4E ARRDT;;;rue a;300;45;;;Acer;rubrum",

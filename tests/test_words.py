@@ -21,6 +21,9 @@ def as_dict(df, key="word", value="count"):
     return {r[key]: r[value] for r in df.collect()}
 
 
+# Lines in these tests are made up to exercise the splitting rules.
+
+
 def test_tokens_split_on_single_spaces_only(spark):
     df = lines_df(spark, ["a b a", "", "A  b, ", "a\tb"])
     assert as_dict(words.word_count(df)) == {"": 3, "a": 2, "b": 1, "A": 1, "b,": 1, "a\tb": 1}
