@@ -35,10 +35,13 @@ def run_dir(spark: SparkSession, job: str, source: str) -> str:
     """Stable folder for a job's checkpoint and outputs over one source.
 
     It lives under the shared ``spark.checkpoint.dir`` and is keyed by the
-    source, so running the job again on the same source resumes it.
+    library version and the source, so running the job again on the same
+    source resumes it, while a new version never resumes an old plan's state.
     """
+    from ormeau import __version__
+
     digest = hashlib.sha1(source.encode()).hexdigest()[:16]
-    return f"{shared_work_dir(spark)}/ormeau-streams/{job}/{digest}"
+    return f"{shared_work_dir(spark)}/ormeau-streams/{__version__}/{job}/{digest}"
 
 
 def changelog_writer(path: str):
