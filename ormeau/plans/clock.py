@@ -58,14 +58,21 @@ def clock_status_counts(readings: DataFrame) -> DataFrame:
 def clock_hour_histogram(readings: DataFrame) -> DataFrame:
     """Valid readings and distinct stations per hour of the day.
 
-    Stations are first reduced per (hour, station), then counted per hour.
+    Readings are first counted per (hour, station), invalid ones under a
+    NULL hour.  Validity is tested on an aggregate of the group rather than
+    on the hour: Spark pushes filters on grouping keys below the aggregate,
+    which would inline the whole conversion into the scan's filter and
+    convert every reading twice.
     """
-    valid = with_clock_values(readings).where(F.col("strict_seconds").isNotNull())
-    per_station = valid.groupBy(
+    hours = with_clock_values(readings).select(
         (F.col("strict_seconds") / 3600).cast("int").alias("hour"), "station"
-    ).agg(F.count(F.lit(1)).alias("n"))
+    )
+    per_station = hours.groupBy("hour", "station").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.col("hour").isNotNull()).alias("valid")
+    )
     return (
-        per_station.groupBy("hour")
+        per_station.where(F.col("valid"))
+        .groupBy("hour")
         .agg(F.sum("n").alias("n_readings"), F.count(F.lit(1)).alias("n_stations"))
         .orderBy("hour")
     )

@@ -61,12 +61,22 @@ def top_words(lines: DataFrame, k: int = 100) -> DataFrame:
     return ranked.select(F.col("rk").cast("int"), "word", "count").orderBy("rk")
 
 
+# A piece with at least one letter or digit keeps a non-empty word.
+HAS_ALNUM = r"[\p{L}\p{N}]"
+
+
 def normalized_words(lines: DataFrame) -> DataFrame:
     """Lower-cased words: lines split at whitespace runs, surrounding
-    non-alphanumeric characters removed, empty pieces dropped."""
+    non-alphanumeric characters removed, empty pieces dropped.
+
+    Pieces without a letter or digit are dropped before normalizing (they
+    are exactly the ones that would become empty), so the filter tests the
+    raw piece and each kept piece is normalized once.
+    """
     pieces = lines.select(F.explode(F.split(F.col("line"), WHITESPACE_RUN, -1)).alias("piece"))
-    words = pieces.select(F.lower(F.regexp_replace("piece", EDGE_PUNCTUATION, "")).alias("word"))
-    return words.where(F.col("word") != "")
+    return pieces.where(F.col("piece").rlike(HAS_ALNUM)).select(
+        F.lower(F.regexp_replace("piece", EDGE_PUNCTUATION, "")).alias("word")
+    )
 
 
 def word_count_normalized(lines: DataFrame) -> DataFrame:
