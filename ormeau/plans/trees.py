@@ -252,6 +252,18 @@ def tree_height_outliers(tree_lines: DataFrame, factor: float = 10.0, accuracy:
     )
 
 
+def remarkable_trees_by_district(tree_lines: DataFrame) -> DataFrame:
+    """Per district: lines with a remarkable flag (field 14 'OUI' or 'NON',
+    compared ignoring case), how many are flagged 'OUI', and their share.
+    Lines naming no district count under a NULL district."""
+    flag = F.upper(F.col("remarkable"))
+    rec = _with_district(parse_tree_lines(tree_lines)).where(flag.isin("OUI", "NON"))
+    return rec.groupBy("district").agg(
+        F.count(F.lit(1)).alias("n_flagged"),
+        F.count(F.when(flag == "OUI", F.lit(1))).alias("n_remarkable"),
+    ).withColumn("share_remarkable", F.col("n_remarkable") / F.col("n_flagged"))
+
+
 # Jobs over a data folder holding tree_lines.parquet.
 
 def tree_lines_parse_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -310,6 +322,10 @@ def tree_height_outliers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tree_height_outliers(read_table(spark, data_dir, "tree_lines"))
 
 
+def remarkable_trees_by_district_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return remarkable_trees_by_district(read_table(spark, data_dir, "tree_lines"))
+
+
 def height_quantiles_by_district_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return height_quantiles_by_district(read_table(spark, data_dir, "tree_lines"))
 
@@ -379,3 +395,8 @@ FROM tree_lines WHERE line_no <> 1 AND {duckdb_sql.strip('line')} <> '' GROUP BY
 HEIGHT_STATS_BY_GENUS_SQL = f"""SELECT genus, count(*) AS n, avg(height) AS mean_height, stddev_samp(height) AS std_height,
   min(height) AS min_height, max(height) AS max_height
 FROM {_REC} WHERE n_fields >= 12 AND genus <> '' AND isfinite(height) GROUP BY genus"""
+
+REMARKABLE_TREES_BY_DISTRICT_SQL = f"""SELECT district, count(*) AS n_flagged,
+  count(*) FILTER (WHERE upper(remarkable) = 'OUI') AS n_remarkable,
+  count(*) FILTER (WHERE upper(remarkable) = 'OUI') / count(*) AS share_remarkable
+FROM {_REC} WHERE upper(remarkable) IN ('OUI', 'NON') GROUP BY district"""
