@@ -12,19 +12,24 @@ ORDINAL_PATTERN = r"(?U)([0-9]{1,2})\s*[eE]"
 BARE_NUMBER_PATTERN = r"(?U)\b([0-9]{1,2})\b"
 
 
-def _district_from_match(commune: Column, pattern: str) -> Column:
-    text = F.regexp_extract(commune, pattern, 1)
-    number = F.when(text != "", text.try_cast("int"))
-    return F.when(number.between(1, 20), number)
+# Texts a one- or two-digit match may take for districts 1..20 ('7', '07', '20').
+DISTRICT_TEXTS = {**{str(n): n for n in range(1, 21)}, **{f"{n:02d}": n for n in range(1, 10)}}
+
+
+def _district_lookup() -> Column:
+    return F.create_map(*[x for k, v in DISTRICT_TEXTS.items() for x in (F.lit(k), F.lit(v))])
 
 
 def district_of(commune: Column) -> Column:
     """District 1 to 20 named in ``commune``, else NULL.
 
     Only the first match of each pattern is considered: the ordinal form
-    first, then a bare number; a match outside 1..20 falls through.
+    first, then a bare number; a match outside 1..20 falls through.  The
+    matched text is looked up in a literal map, so each pattern's regular
+    expression runs once per evaluation.
     """
+    lookup = _district_lookup()
     return F.coalesce(
-        _district_from_match(commune, ORDINAL_PATTERN),
-        _district_from_match(commune, BARE_NUMBER_PATTERN),
+        F.try_element_at(lookup, F.regexp_extract(commune, ORDINAL_PATTERN, 1)),
+        F.try_element_at(lookup, F.regexp_extract(commune, BARE_NUMBER_PATTERN, 1)),
     ).cast("int")
