@@ -8,4 +8,4 @@ reusable relational steps in ``ormeau.operators``, the jobs themselves in
 ``ormeau.plans`` and their incremental forms in ``ormeau.streaming``.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -35,21 +35,63 @@ def rank_order() -> list[Column]:
     return [F.col("controversy").desc(), F.col("resid_std").desc(), F.col("n").desc(), F.col("movie_id").asc()]
 
 
-def film_statistics(ratings: DataFrame) -> DataFrame:
-    """Residual statistics of every rated film, before eligibility."""
-    resid = rating_residuals(ratings).where(F.col("movie_id").isNotNull())
-    stats = resid.groupBy("movie_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.stddev_samp("resid").alias("resid_std"),
-        F.avg(F.when(F.col("resid") > 0, F.lit(1.0)).otherwise(F.lit(0.0))).alias("prop_pos"),
-        F.avg("resid").alias("mean_resid"),
+def rating_cells(ratings: DataFrame) -> DataFrame:
+    """Ratings with a known user reduced to (user_id, movie_id, rating, c):
+    how many rows give that user, film and rating value (rating may be NULL).
+
+    Every statistic below is a weighted sum over these cells, so this
+    map-side-combined aggregate is the only step that sees raw rows: a rater
+    holding a large share of all rows shrinks to at most one cell per film
+    and rating value before any shuffle or join.
+    """
+    return ratings.where(F.col("user_id").isNotNull()).groupBy("user_id", "movie_id", "rating").agg(
+        F.count(F.lit(1)).alias("c")
+    )
+
+
+def film_statistics_from_cells(cells: DataFrame) -> DataFrame:
+    """Residual statistics of every rated film from rating cells.
+
+    ``user_mean`` is the weighted mean of a user's non-NULL ratings; each
+    cell's residual is ``rating - user_mean``.  The sample deviation comes
+    from weighted first and second moments of the residuals.
+    """
+    rated = F.col("rating").isNotNull()
+    means = cells.groupBy("user_id").agg(
+        (F.sum(F.when(rated, F.col("c") * F.col("rating"))) / F.sum(F.when(rated, F.col("c")))).alias("user_mean")
+    )
+    resid = F.col("rating") - F.col("user_mean")
+    joined = cells.where(F.col("movie_id").isNotNull()).join(means, "user_id").withColumn("resid", resid)
+    valid_c = F.when(F.col("resid").isNotNull(), F.col("c"))
+    stats = joined.groupBy("movie_id").agg(
+        F.sum("c").alias("n"),
+        F.sum(valid_c).alias("_m"),
+        F.sum(F.col("c") * F.col("resid")).alias("_s1"),
+        F.sum(F.col("c") * F.col("resid") * F.col("resid")).alias("_s2"),
+        F.sum(F.when(F.col("resid") > 0, F.col("c")).otherwise(F.lit(0))).alias("_pos"),
         F.min("resid").alias("min_resid"),
         F.max("resid").alias("max_resid"),
     )
-    balance = F.lit(1.0) - F.lit(2.0) * F.abs(F.col("prop_pos") - F.lit(0.5))
-    return stats.withColumn("balance", balance).withColumn(
-        "controversy", F.col("resid_std") * F.col("balance")
-    ).select(*SCORE_COLUMNS)
+    variance = (F.col("_s2") - F.col("_s1") * F.col("_s1") / F.col("_m")) / (F.col("_m") - 1)
+    resid_std = F.when(F.col("_m") >= 2, F.sqrt(F.greatest(variance, F.lit(0.0))))
+    prop_pos = F.col("_pos") / F.col("n")
+    balance = F.lit(1.0) - F.lit(2.0) * F.abs(prop_pos - F.lit(0.5))
+    return stats.select(
+        "movie_id",
+        F.col("n").cast("bigint").alias("n"),
+        resid_std.alias("resid_std"),
+        prop_pos.cast("double").alias("prop_pos"),
+        balance.cast("double").alias("balance"),
+        (resid_std * balance).alias("controversy"),
+        (F.col("_s1") / F.col("_m")).alias("mean_resid"),
+        "min_resid",
+        "max_resid",
+    )
+
+
+def film_statistics(ratings: DataFrame) -> DataFrame:
+    """Residual statistics of every rated film, before eligibility."""
+    return film_statistics_from_cells(rating_cells(ratings))
 
 
 def eligible(min_n: int | Column, t: float | Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ormeau.plans.clock import validate_clock_readings
-from ormeau.plans.polarization import polarization_scores
+from ormeau.plans.polarization import eligible, film_statistics_from_cells, rating_cells
 from ormeau.plans.ratings import RATING_COLUMNS, rating_status
 from ormeau.plans.trees import parse_tree_lines
 from ormeau.plans.words import tokens
@@ -139,19 +139,22 @@ def start_polarization(ratings: DataFrame, out: str, checkpoint: str, trigger: d
     """Keep polarization scores current.
 
     A new rating moves its user's mean and thereby every residual of that
-    user, so scores cannot be patched row by row: each micro-batch appends
-    its rows to ``out/history`` (replay-safe) and rescores the history into
-    the snapshot ``out/scores/batch_id=<n>``.  Use a trigger interval that
-    matches how fresh the scores need to be.
+    user, so scores cannot be patched row by row.  Each micro-batch appends
+    its rating cells (rows per user, film and rating value) to ``out/cells``
+    (replay-safe), then rescores all cells into the snapshot
+    ``out/scores/batch_id=<n>``.  Cells are far fewer than rows, and a heavy
+    rater holds at most one cell per film and rating value; still, choose a
+    trigger interval that matches how fresh the scores need to be.
     """
-    history_log = changelog_writer(f"{out}/history")
+    cells_log = changelog_writer(f"{out}/cells")
     scores_log = changelog_writer(f"{out}/scores")
     spark = ratings.sparkSession
 
     def rescore(batch: DataFrame, batch_id: int) -> None:
-        history_log(batch.select(*RATING_COLUMNS), batch_id)
-        history = spark.read.parquet(f"{out}/history").where(F.col(BATCH_COL) <= batch_id)
-        scores_log(polarization_scores(history.drop(BATCH_COL), min_n, t), batch_id)
+        cells_log(rating_cells(batch), batch_id)
+        logged = spark.read.parquet(f"{out}/cells").where(F.col(BATCH_COL) <= batch_id)
+        cells = logged.groupBy("user_id", "movie_id", "rating").agg(F.sum("c").alias("c"))
+        scores_log(film_statistics_from_cells(cells).where(eligible(min_n, t)), batch_id)
 
     return start(ratings.select(*RATING_COLUMNS), checkpoint, sink=rescore, trigger=trigger)
 
@@ -163,10 +166,11 @@ SCORES_SCHEMA = (
 
 
 def polarization_result(spark: SparkSession, out: str) -> DataFrame:
-    """Scores of the latest processed batch (empty if it had no eligible film)."""
-    history = read_changelog(spark, f"{out}/history", SCHEMAS["ratings"])
+    """Scores after the latest batch that added cells (empty if no film is
+    eligible)."""
+    cells = read_changelog(spark, f"{out}/cells", "user_id bigint, movie_id bigint, rating double, c bigint")
     scores = read_changelog(spark, f"{out}/scores", SCORES_SCHEMA)
-    last = history.agg(F.max(BATCH_COL)).scalar()
+    last = cells.agg(F.max(BATCH_COL)).scalar()
     return scores.where(F.col(BATCH_COL) == last).drop(BATCH_COL)
 
 

@@ -44,7 +44,9 @@ def test_word_count_reads_one_column(spark, data):
 def test_polarization_reads_three_columns_and_pre_aggregates(spark, data):
     plan = plan_of(polarization.polarization_scores_job(spark, data))
     assert "ReadSchema: struct<user_id:bigint,movie_id:bigint,rating:double>" in plan
-    assert "partial_avg" in plan and "partial_stddev_samp" in plan
+    # Ratings are combined into (user, film, rating) cells before anything else.
+    assert "HashAggregate(keys=[user_id#" in plan and "partial_count(1)" in plan
+    assert "partial_sum" in plan
 
 
 def test_per_genre_ranking_limits_before_the_shuffle(spark, data):
