@@ -262,17 +262,24 @@ def late_rating_audit(ratings: DataFrame, max_lag_seconds: int = 86_400) -> Data
 def genre_rating_means(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Mean raw and rater-debiased rating per genre.
 
-    Residuals are summed per film first, so the join with genre membership
-    handles one row per film instead of one per rating.
+    Ratings are first combined into (user, film, rating) cells; user means
+    and per-film sums of ratings and residuals are weighted sums over cells,
+    so the join with genre membership handles one row per film.
     """
+    cells = (
+        ratings.where(F.col("user_id").isNotNull() & F.col("rating").isNotNull())
+        .groupBy("user_id", "movie_id", "rating")
+        .agg(F.count(F.lit(1)).alias("c"))
+    )
+    means = cells.groupBy("user_id").agg((F.sum(F.col("c") * F.col("rating")) / F.sum("c")).alias("user_mean"))
     per_film = (
-        rating_residuals(ratings)
-        .where(F.col("rating").isNotNull() & F.col("movie_id").isNotNull())
+        cells.where(F.col("movie_id").isNotNull())
+        .join(means, "user_id")
         .groupBy("movie_id")
         .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum("rating").alias("sum_rating"),
-            F.sum("resid").alias("sum_resid"),
+            F.sum("c").alias("n"),
+            F.sum(F.col("c") * F.col("rating")).alias("sum_rating"),
+            F.sum(F.col("c") * (F.col("rating") - F.col("user_mean"))).alias("sum_resid"),
         )
     )
     member = genre_membership(movies).select("movie_id", "genre")
