@@ -24,7 +24,7 @@ RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "ingested_at"]
 VALID_STARS = [0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0]
 
 
-def rating_status(df: DataFrame) -> Column:
+def rating_status() -> Column:
     """First failing check of a rating row: no_user, no_movie, no_rating,
     bad_rating, else ok.  Depends on the row alone."""
     return (
@@ -38,7 +38,7 @@ def rating_status(df: DataFrame) -> Column:
 
 def validate_ratings(ratings: DataFrame) -> DataFrame:
     """Every rating row with its five columns unchanged plus ``status``."""
-    return ratings.select(*RATING_COLUMNS, rating_status(ratings).alias("status"))
+    return ratings.select(*RATING_COLUMNS, rating_status().alias("status"))
 
 
 def valid_ratings(ratings: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def start_rating_ingest(ratings: DataFrame, out: str, checkpoint: str, trigger:
                         dedup_delay: str = DEDUP_DELAY) -> StreamingQuery:
     """Validate arriving ratings; accepted rows go once to ``out/accepted``,
     rejected rows with their status to ``out/quarantine``."""
-    checked = ratings.select(*RATING_COLUMNS, rating_status(ratings).alias("status"))
+    checked = ratings.select(*RATING_COLUMNS, rating_status().alias("status"))
     accepted = (
         _event_time(checked.where(F.col("status") == "ok"), "ingested_at")
         .withWatermark("_event", dedup_delay)
