@@ -38,3 +38,24 @@ def test_current_ratings_rerun_changes_nothing(spark, small_dir, scratch):
     main(["run", "current_ratings_merge", "--data-dir", small_dir, "--out", scratch])
     again = sorted(tuple(r) for r in spark.read.parquet(os.path.join(scratch, "current_ratings", "current")).collect())
     assert first == again and len(first) > 0
+
+
+def test_raw_export_files_give_the_same_catalog(spark, small_dir, scratch):
+    table = spark.read.parquet(os.path.join(small_dir, "tree_lines.parquet"))
+    raw = os.path.join(scratch, "raw")
+    os.makedirs(raw)
+    by_file = {}
+    for r in table.orderBy("line_id").collect():
+        by_file.setdefault(r.file_name, []).append(r.line)
+    for name, lines in by_file.items():
+        with open(os.path.join(raw, name), "w", newline="") as f:
+            f.write("\r\n".join(lines) + "\r\n")
+    from_table, from_files = os.path.join(scratch, "t"), os.path.join(scratch, "f")
+    main(["run", "species_by_genus", "--data-dir", small_dir, "--out", from_table])
+    main(["run", "species_by_genus", "--tree-files", raw, "--out", from_files])
+
+    def report(path):
+        return [line for p in sorted(glob.glob(os.path.join(path, "species_by_genus", "part-*")))
+                for line in open(p).read().splitlines()]
+
+    assert report(from_table) == report(from_files) and report(from_table)
