@@ -50,24 +50,34 @@ def skip_file_headers(lines: DataFrame) -> DataFrame:
     return lines.join(firsts, ["file_name", "line_order"], "left_anti")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw text files as (line_id, file_name, line_no, line), the layout of
-    the ``text_lines`` and ``tree_lines`` tables.
-
-    ``line_no`` is the exact 1-based line number in its file and ``line_id``
-    numbers all lines in (file name, line) order.  Both come from counts: the
-    lines of each input split, then running sums over the splits of a file
-    and over the files, which are tiny tables; the lines themselves are
-    never sorted or gathered per file.
-    """
-    from pyspark.sql import Window
-
-    raw = spark.read.text(path).select(
+def raw_lines(reader_df: DataFrame, with_position: bool = True) -> DataFrame:
+    """Lines of a text read with their file, split offset and (unless
+    ``with_position`` is off, as streams require) scan position: the inputs
+    of :func:`number_lines`."""
+    lines = reader_df.select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
         F.regexp_replace(F.col("value"), "\\r$", "").alias("line"),
     )
+    return with_scan_position(lines) if with_position else lines
+
+
+def with_scan_position(lines: DataFrame) -> DataFrame:
+    """Add ``_pos``, increasing within each input split in file order."""
+    return lines.withColumn("_pos", F.monotonically_increasing_id())
+
+
+def number_lines(raw: DataFrame, first_id: int = 1) -> DataFrame:
+    """Exact (line_id, file_name, line_no, line) for the rows of :func:`raw_lines`.
+
+    ``line_no`` is the 1-based line number in its file and ``line_id``
+    numbers all lines in (file path, line) order from ``first_id``.  Both
+    come from counts: the lines of each input split, then running sums over
+    the splits of a file and over the files, which are tiny tables; the
+    lines themselves are never sorted or gathered per file.
+    """
+    from pyspark.sql import Window
+
     splits = raw.groupBy("_path", "_block").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     in_file = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(in_file), F.lit(0)))
@@ -77,13 +87,20 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     numbered = raw.join(splits.join(files, "_path"), ["_path", "_block"])
     line_no = (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("bigint")
     return numbered.select(
-        (F.col("_offset") + line_no).alias("line_id"),
+        (F.lit(first_id - 1).cast("bigint") + F.col("_offset") + line_no).alias("line_id"),
         F.element_at(F.split(F.col("_path"), "/"), -1).alias("file_name"),
         line_no.alias("line_no"),
         "line",
     )
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw text files as (line_id, file_name, line_no, line), the layout of
+    the ``text_lines`` and ``tree_lines`` tables, numbered exactly by
+    :func:`number_lines`."""
+    return number_lines(raw_lines(spark.read.text(path)))
+
+
 def scan_delimited(lines: DataFrame, line_col: str = "line", sep: str = ";") -> DataFrame:
     """Add ``fields``, the line split at every ``sep`` with no quoting."""
     return lines.withColumn("fields", split_fields(F.col(line_col), sep))

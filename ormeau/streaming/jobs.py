@@ -18,6 +18,7 @@ from ormeau.plans.polarization import eligible, film_statistics_from_cells, rati
 from ormeau.plans.ratings import RATING_COLUMNS, rating_status
 from ormeau.plans.trees import parse_tree_lines
 from ormeau.plans.words import tokens
+from ormeau.sources.files import number_lines, raw_lines, with_scan_position
 from ormeau.sources.tables import SCHEMAS
 from ormeau.streaming.runtime import (
     BATCH_COL,
@@ -275,6 +276,33 @@ def start_tree_line_ingest(lines: DataFrame, out: str, checkpoint: str, trigger:
     return start(parse_tree_lines(lines), checkpoint, path=out, trigger=trigger)
 
 
+def start_tree_file_ingest(spark: SparkSession, landing: str, out: str, checkpoint: str,
+                           trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Parse raw export files as they land in ``landing`` and append typed
+    records to ``out`` (one Parquet partition per micro-batch, replay-safe).
+
+    A file source never splits a file across micro-batches, so each batch
+    numbers its files' lines exactly (first line of a file is its header).
+    ``line_id`` is unique and increasing in arrival order: the batch id in
+    the high bits, the line's position among the batch's lines below.
+    """
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    raw = raw_lines(reader.load(landing), with_position=False)
+    records = changelog_writer(out)
+
+    def parse(batch: DataFrame, batch_id: int) -> None:
+        numbered = number_lines(with_scan_position(batch), first_id=(batch_id << 32) + 1)
+        records(parse_tree_lines(numbered), batch_id)
+
+    return start(raw, checkpoint, sink=parse, trigger=trigger)
+
+
+def tree_file_ingest_result(spark: SparkSession, out: str) -> DataFrame:
+    return read_changelog(spark, out, TREE_RECORD_SCHEMA).drop(BATCH_COL)
+
+
 def tree_line_ingest_result(spark: SparkSession, out: str) -> DataFrame:
     return read_file_sink(spark, out, TREE_RECORD_SCHEMA)
 

@@ -137,3 +137,28 @@ def test_closed_days_drop_rows_later_than_allowance(spark, scratch):
     got = {r.day: r.n_rows for r in jobs.closed_daily_counts_result(spark, out).collect()}
     # Jan 1 closed after the first batch, so its late row is dropped.
     assert got == {datetime.date(2020, 1, 1): 1}
+
+
+def test_raw_export_files_parsed_as_they_land(spark, scratch):
+    # Made-up export files: a header, data lines, an empty and a short line.
+    files_by_batch = [
+        {"a.csv": ["hdr", "g1;;;PARIS 4E;;;rue a;300;45;;;Acer;rubrum", "", "short;row"]},
+        {"b.csv": ["hdr", "g2;;;Paris 7;;;rue b;120;12,5;;;Betula;nigra"],
+         "c.csv": ["hdr", "g3;;;75016;;;rue c;90;9;;;Tilia;"]},
+    ]
+    landing, out, ckpt = (os.path.join(scratch, d) for d in ("landing", "out", "ckpt"))
+    os.makedirs(landing)
+    for files in files_by_batch:
+        for name, lines in files.items():
+            staged = os.path.join(scratch, name)
+            with open(staged, "w", newline="") as f:
+                f.write("\n".join(lines) + "\n")
+            os.link(staged, os.path.join(landing, name))
+        finish(jobs.start_tree_file_ingest(spark, landing, out, ckpt))
+    got = jobs.tree_file_ingest_result(spark, out).collect()
+    parsed = sorted((r.file_name, r.line_no, r.n_fields, r.gps, r.height) for r in got)
+    assert parsed == [
+        ("a.csv", 2, 13, "g1", 45.0), ("a.csv", 3, 1, "", None), ("a.csv", 4, 2, "short", None),
+        ("b.csv", 2, 13, "g2", None), ("c.csv", 2, 13, "g3", 9.0),
+    ]
+    assert len({r.line_id for r in got}) == len(got)
