@@ -193,7 +193,7 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if args.command == "list":
         print("batch:", ", ".join(sorted([*SPECIAL_JOBS, *BATCH_TABLE_JOBS])))
-        print("stream:", ", ".join(sorted(STREAM_JOBS)))
+        print("stream:", ", ".join(sorted([*STREAM_JOBS, "tree_file_ingest"])))
         return 0
     spark = SparkSession.builder.appName(f"ormeau-{args.job}").getOrCreate()
     if args.input_bytes:
@@ -201,9 +201,14 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "run":
         run(spark, args.job, Inputs(spark, args), args.out)
         return 0
-    table, start_fn = STREAM_JOBS[args.job]
     trigger = {"processingTime": args.interval} if args.interval else None
-    queries = start_fn(stream_table(spark, args.data_dir, table), args.out, args.checkpoint, trigger)
+    if args.job == "tree_file_ingest":
+        if not args.tree_files:
+            parser.error("tree_file_ingest needs --tree-files (the landing folder)")
+        queries = streaming.start_tree_file_ingest(spark, args.tree_files, args.out, args.checkpoint, trigger)
+    else:
+        table, start_fn = STREAM_JOBS[args.job]
+        queries = start_fn(stream_table(spark, args.data_dir, table), args.out, args.checkpoint, trigger)
     for q in queries if isinstance(queries, list) else [queries]:
         q.awaitTermination()
     return 0
