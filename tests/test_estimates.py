@@ -12,9 +12,12 @@ from ormeau.plans import factorization, ratings, trees
 from ormeau.sources.tables import read_table
 
 
-@pytest.fixture(scope="module")
-def data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def data(request):
+    root = os.environ["TEST_DATA_DIR"]
+    if request.param == "odd" and not os.path.isdir(os.path.join(root, "odd")):
+        return os.path.join(os.path.dirname(root.rstrip("/")), "odd")
+    return os.path.join(root, request.param)
 
 
 def rank_ok(values, est, q, slack):

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from ormeau.plans import words
@@ -56,8 +58,9 @@ def test_normalized_words_fold_case_and_edge_punctuation(spark):
     assert as_dict(words.word_count_normalized(df)) == {"mot": 4, "l'eau": 1, "film-noir": 1}
 
 
-def test_approx_distinct_words_within_five_percent(spark):
-    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+def test_approx_distinct_words_within_five_percent(spark, sample):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], sample)
     lines = read_table(spark, data, "text_lines")
     exact = words.word_count(lines).count()
     row = words.approx_distinct_words(lines).first()
@@ -65,8 +68,9 @@ def test_approx_distinct_words_within_five_percent(spark):
     assert row.n_tokens == words.tokens(lines).count()
 
 
-def test_heavy_hitters_bounds(spark):
-    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+def test_heavy_hitters_bounds(spark, sample):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], sample)
     lines = read_table(spark, data, "text_lines")
     exact = as_dict(words.word_count(lines))
     n = sum(exact.values())
