@@ -132,6 +132,7 @@ BATCH_TABLE_JOBS = {
     "genre_movie_counts": lambda i: ratings.genre_movie_counts(i.table("movies")),
     "genre_rating_means": lambda i: ratings.genre_rating_means(i.table("ratings"), i.table("movies")),
     "late_rating_audit": lambda i: ratings.late_rating_audit(i.table("ratings")),
+    "rater_drift_by_year": lambda i: ratings.rater_drift_by_year(i.table("ratings")),
     "approx_distinct_raters_by_movie": lambda i: ratings.approx_distinct_raters_by_movie(i.table("ratings")),
     "approx_rating_median_by_movie": lambda i: ratings.approx_rating_median_by_movie(i.table("ratings")),
     "polarization_scores": lambda i: polarization.polarization_scores(i.table("ratings")),

@@ -294,6 +294,27 @@ def genre_rating_means(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+def rater_drift_by_year(ratings: DataFrame) -> DataFrame:
+    """Each rater's mean rating per calendar year of rating time and its change
+    from the rater's previous active year: whether rater bias is stable enough
+    to subtract once.
+
+    One aggregate per (user, year), then a window over each user's years,
+    which holds one row per year, however many ratings the user gave.
+    """
+    from pyspark.sql import Window
+
+    yearly = (
+        ratings.where(F.col("user_id").isNotNull() & F.col("rating").isNotNull())
+        .groupBy("user_id", F.year("rated_at").alias("year"))
+        .agg(F.count(F.lit(1)).alias("n_rated"), F.avg("rating").alias("mean_rating"))
+    )
+    w = Window.partitionBy("user_id").orderBy("year")
+    return yearly.withColumn("change", F.col("mean_rating") - F.lag("mean_rating").over(w)).select(
+        "user_id", F.col("year").cast("int").alias("year"), "n_rated", "mean_rating", "change"
+    )
+
+
 def approx_distinct_raters_by_movie(ratings: DataFrame, rsd: float = 0.015) -> DataFrame:
     """Per film: exact rows and a HyperLogLog++ estimate of distinct raters.
 
@@ -400,6 +421,10 @@ def late_rating_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_rating_audit(_ratings(spark, data_dir))
 
 
+def rater_drift_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rater_drift_by_year(_ratings(spark, data_dir))
+
+
 def approx_distinct_raters_by_movie_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_distinct_raters_by_movie(_ratings(spark, data_dir))
 
@@ -471,3 +496,8 @@ WHERE r.rating IS NOT NULL GROUP BY g.genre"""
 LATE_RATING_AUDIT_SQL = """SELECT user_id, movie_id, rating, rated_at, ingested_at,
   date_diff('microsecond', rated_at, ingested_at) // 1000000 AS lag_seconds
 FROM ratings WHERE date_diff('microsecond', rated_at, ingested_at) > 86400000000"""
+
+RATER_DRIFT_BY_YEAR_SQL = """SELECT user_id, year::INTEGER AS year, n_rated, mean_rating,
+  mean_rating - lag(mean_rating) OVER (PARTITION BY user_id ORDER BY year) AS change
+FROM (SELECT user_id, year(rated_at) AS year, count(*) AS n_rated, avg(rating) AS mean_rating
+      FROM ratings WHERE user_id IS NOT NULL AND rating IS NOT NULL GROUP BY 1, 2)"""

@@ -34,7 +34,9 @@ from ormeau.streaming.runtime import (
 
 # Rows equal in every column share their ingestion time, so repeated loads
 # meet within this delay of each other in an ingestion-ordered stream; older
-# de-duplication state is dropped.
+# de-duplication state is dropped.  A row whose ingestion time trails the
+# newest one seen by more than this delay would be discarded as late, which
+# an ingestion-ordered stream never produces.
 DEDUP_DELAY = "7 days"
 
 
