@@ -39,10 +39,10 @@ def rating_cells(ratings: DataFrame) -> DataFrame:
     """Ratings with a known user reduced to (user_id, movie_id, rating, c):
     how many rows give that user, film and rating value (rating may be NULL).
 
-    Every statistic below is a weighted sum over these cells, so this
-    map-side-combined aggregate is the only step that sees raw rows: a rater
-    holding a large share of all rows shrinks to at most one cell per film
-    and rating value before any shuffle or join.
+    Every film statistic is a weighted sum over these cells.  Cells are the
+    compact state the streaming job rescores at each trigger; for a single
+    batch pass :func:`film_statistics` works on raw rows, which saves the
+    shuffle that building cells costs when few rows repeat.
     """
     return ratings.where(F.col("user_id").isNotNull()).groupBy("user_id", "movie_id", "rating").agg(
         F.count(F.lit(1)).alias("c")
@@ -90,8 +90,27 @@ def film_statistics_from_cells(cells: DataFrame) -> DataFrame:
 
 
 def film_statistics(ratings: DataFrame) -> DataFrame:
-    """Residual statistics of every rated film, before eligibility."""
-    return film_statistics_from_cells(rating_cells(ratings))
+    """Residual statistics of every rated film, before eligibility.
+
+    Residuals come from :func:`rating_residuals`: per-user means (a partial
+    aggregate) joined back by user, broadcast when adaptive execution
+    measures them small and otherwise a sort-merge join whose hot-user
+    partitions are split.  The per-film statistics are partial aggregates,
+    so only per-film partial results are shuffled after the join.
+    """
+    resid = rating_residuals(ratings).where(F.col("movie_id").isNotNull())
+    stats = resid.groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.stddev_samp("resid").alias("resid_std"),
+        F.avg(F.when(F.col("resid") > 0, F.lit(1.0)).otherwise(F.lit(0.0))).alias("prop_pos"),
+        F.avg("resid").alias("mean_resid"),
+        F.min("resid").alias("min_resid"),
+        F.max("resid").alias("max_resid"),
+    )
+    balance = F.lit(1.0) - F.lit(2.0) * F.abs(F.col("prop_pos") - F.lit(0.5))
+    return stats.withColumn("balance", balance).withColumn(
+        "controversy", F.col("resid_std") * F.col("balance")
+    ).select(*SCORE_COLUMNS)
 
 
 def eligible(min_n: int | Column, t: float | Column) -> Column:
