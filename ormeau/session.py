@@ -49,3 +49,30 @@ def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
     """Set runtime SQL settings on an existing session."""
     for key, value in settings.items():
         spark.conf.set(key, value)
+
+
+class session_settings:
+    """Apply SQL settings to a session for the duration of a ``with`` block.
+
+    A streaming query copies the session's settings when it starts, and a
+    stateful query fixes its number of state partitions (from
+    ``spark.sql.shuffle.partitions``) at its first start; starting it inside
+    this block sizes the state for its data without changing the session for
+    other work.
+    """
+
+    def __init__(self, spark: SparkSession, settings: dict[str, str]):
+        self.spark, self.settings, self.saved = spark, settings, {}
+
+    def __enter__(self) -> SparkSession:
+        for key, value in self.settings.items():
+            self.saved[key] = self.spark.conf.get(key, None)
+            self.spark.conf.set(key, value)
+        return self.spark
+
+    def __exit__(self, *exc) -> None:
+        for key, value in self.saved.items():
+            if value is None:
+                self.spark.conf.unset(key)
+            else:
+                self.spark.conf.set(key, value)

@@ -86,3 +86,13 @@ def test_scale_settings_grow_with_input():
     assert small["spark.sql.shuffle.partitions"] == "200"
     assert int(big["spark.sql.shuffle.partitions"]) == 409600
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_session_settings_are_restored(spark):
+    from ormeau.session import session_settings
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.files.maxRecordsPerFile": "7"}):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert spark.conf.get("spark.sql.files.maxRecordsPerFile") == "0"
