@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ormeau.plans import clock, factorization, polarization, ratings, trees, words
-from ormeau.session import apply_settings, scale_settings
+from ormeau.session import apply_settings, scale_settings, session_settings
 from ormeau.sources import files, sinks
 from ormeau.sources.tables import read_table
 from ormeau.streaming import jobs as streaming
@@ -191,6 +191,8 @@ def main(argv: list[str] | None = None) -> int:
         if name == "stream":
             c.add_argument("--checkpoint", required=True)
             c.add_argument("--interval", default=None, help="processing-time trigger; default: run to completion")
+            c.add_argument("--state-partitions", type=int, default=None,
+                           help="state partitions, fixed at the query's first start")
     args = parser.parse_args(argv)
     if args.command == "list":
         print("batch:", ", ".join(sorted([*SPECIAL_JOBS, *BATCH_TABLE_JOBS])))
@@ -203,13 +205,15 @@ def main(argv: list[str] | None = None) -> int:
         run(spark, args.job, Inputs(spark, args), args.out)
         return 0
     trigger = {"processingTime": args.interval} if args.interval else None
-    if args.job == "tree_file_ingest":
-        if not args.tree_files:
-            parser.error("tree_file_ingest needs --tree-files (the landing folder)")
-        queries = streaming.start_tree_file_ingest(spark, args.tree_files, args.out, args.checkpoint, trigger)
-    else:
-        table, start_fn = STREAM_JOBS[args.job]
-        queries = start_fn(stream_table(spark, args.data_dir, table), args.out, args.checkpoint, trigger)
+    state = {"spark.sql.shuffle.partitions": str(args.state_partitions)} if args.state_partitions else {}
+    with session_settings(spark, state):
+        if args.job == "tree_file_ingest":
+            if not args.tree_files:
+                parser.error("tree_file_ingest needs --tree-files (the landing folder)")
+            queries = streaming.start_tree_file_ingest(spark, args.tree_files, args.out, args.checkpoint, trigger)
+        else:
+            table, start_fn = STREAM_JOBS[args.job]
+            queries = start_fn(stream_table(spark, args.data_dir, table), args.out, args.checkpoint, trigger)
     for q in queries if isinstance(queries, list) else [queries]:
         q.awaitTermination()
     return 0
