@@ -15,6 +15,7 @@ from ormeau.functions.numbers import (
 )
 from ormeau.functions.districts import district_of
 from ormeau.functions.formatting import float_text
+from ormeau.functions.clock import with_clock_values
 
 __all__ = [
     "WHITESPACE",
@@ -28,4 +29,5 @@ __all__ = [
     "is_decimal_text",
     "district_of",
     "float_text",
+    "with_clock_values",
 ]
