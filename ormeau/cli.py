@@ -145,6 +145,7 @@ BATCH_TABLE_JOBS = {
     "rating_prediction_accuracy": lambda i: factorization.rating_prediction_accuracy(i.table("ratings")),
     "tree_height_outliers": lambda i: trees.tree_height_outliers(i.table("tree_lines")),
     "remarkable_trees_by_district": lambda i: trees.remarkable_trees_by_district(i.table("tree_lines")),
+    "tree_species_richness_by_district": lambda i: trees.species_richness_by_district(i.table("tree_lines")),
     "polarization_by_release_decade": lambda i: polarization.polarization_by_release_decade(
         polarization.polarization_scores(i.table("ratings")), i.table("movies")),
     "clock_seconds_indexed": lambda i: clock.clock_seconds_indexed(i.table("clock_readings")),

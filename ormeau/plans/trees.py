@@ -264,6 +264,28 @@ def remarkable_trees_by_district(tree_lines: DataFrame) -> DataFrame:
     ).withColumn("share_remarkable", F.col("n_remarkable") / F.col("n_flagged"))
 
 
+def species_richness_by_district(tree_lines: DataFrame) -> DataFrame:
+    """Per district (NULL for lines naming none): lines with a genus and a
+    species, distinct (genus, species) pairs, distinct genera, and distinct
+    genera ignoring case.  The last two differ by the genera spelled in
+    several cases ('Acer', 'acer').
+
+    Lines are first reduced to (district, genus, species) counts, so the
+    distinct counts run on that small table.
+    """
+    pairs = (
+        _with_district(_species_lines(tree_lines))
+        .groupBy("district", "genus", "species")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return pairs.groupBy("district").agg(
+        F.sum("n").alias("n_lines"),
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.count_distinct("genus").alias("n_genera"),
+        F.count_distinct(F.lower("genus")).alias("n_genera_ignoring_case"),
+    )
+
+
 # Jobs over a data folder holding tree_lines.parquet.
 
 def tree_lines_parse_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -326,6 +348,10 @@ def remarkable_trees_by_district_job(spark: SparkSession, data_dir: str) -> Data
     return remarkable_trees_by_district(read_table(spark, data_dir, "tree_lines"))
 
 
+def species_richness_by_district_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return species_richness_by_district(read_table(spark, data_dir, "tree_lines"))
+
+
 def height_quantiles_by_district_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return height_quantiles_by_district(read_table(spark, data_dir, "tree_lines"))
 
@@ -400,3 +426,8 @@ REMARKABLE_TREES_BY_DISTRICT_SQL = f"""SELECT district, count(*) AS n_flagged,
   count(*) FILTER (WHERE upper(remarkable) = 'OUI') AS n_remarkable,
   count(*) FILTER (WHERE upper(remarkable) = 'OUI') / count(*) AS share_remarkable
 FROM {_REC} WHERE upper(remarkable) IN ('OUI', 'NON') GROUP BY district"""
+
+SPECIES_RICHNESS_BY_DISTRICT_SQL = f"""SELECT district, count(*) AS n_lines,
+  count(DISTINCT (genus, species)) AS n_pairs, count(DISTINCT genus) AS n_genera,
+  count(DISTINCT lower(genus)) AS n_genera_ignoring_case
+FROM {_SPECIES_LINES} GROUP BY district"""
