@@ -108,3 +108,14 @@ def test_height_outliers_against_exact_medians(spark):
     df = spark.createDataFrame(rows, "line_id bigint, file_name string, line_no bigint, line string")
     got = {r.height: (r.reason, r.genus_median) for r in trees.tree_height_outliers(df).collect()}
     assert got == {1200.0: ("too_tall", 12.0), 0.0: ("not_positive", 12.0), 0.5: ("too_short", 12.0)}
+
+
+def test_fields_lose_unicode_whitespace(spark):
+    # Made-up lines padded with no-break, ideographic and tab spaces.
+    lines = ["h", " g1　;;;\tPARIS 12E ;;;rue a; 250 ;　 12.5\t;;;Acer ;rubrum"]
+    rows = [(i + 1, "f", i + 1, line) for i, line in enumerate(lines)]
+    df = spark.createDataFrame(rows, "line_id bigint, file_name string, line_no bigint, line string")
+    rec = trees.parse_tree_lines(df).first()
+    assert (rec.gps, rec.commune, rec.circumference, rec.height, rec.genus) == ("g1", "PARIS 12E", 250.0, 12.5, "Acer")
+    assert trees.tag_districts(df).first().district == 12
+    assert trees.tallest_tree(df).first().line == "GPS: g1 | Hauteur (m): 12.5 | Adresse: rue a"
