@@ -119,3 +119,12 @@ def test_fields_lose_unicode_whitespace(spark):
     assert (rec.gps, rec.commune, rec.circumference, rec.height, rec.genus) == ("g1", "PARIS 12E", 250.0, 12.5, "Acer")
     assert trees.tag_districts(df).first().district == 12
     assert trees.tallest_tree(df).first().line == "GPS: g1 | Hauteur (m): 12.5 | Adresse: rue a"
+
+
+def test_height_text_matches_shortest_round_trip(spark):
+    values = [45.0, 0.0, 12.5, 0.25, 1234.75, 3.3, 0.1, 17.05, 999999.5, 1e15, 123456789.0, 7.0]
+    df = spark.createDataFrame([(v,) for v in values], "h double")
+    from ormeau.functions.formatting import float_text
+
+    got = [r.t for r in df.select(float_text(F.col("h")).alias("t")).collect()]
+    assert got == [repr(v) if v < 1e16 and v != int(v) else f"{int(v)}.0" for v in values]
