@@ -59,3 +59,24 @@ def test_raw_export_files_give_the_same_catalog(spark, small_dir, scratch):
                 for line in open(p).read().splitlines()]
 
     assert report(from_table) == report(from_files) and report(from_table)
+
+
+def test_rating_validation_from_csv(spark, scratch):
+    # Made-up ratings file with a NULL user, a bad star value and a repeat.
+    body = (
+        "user_id,movie_id,rating,rated_at,ingested_at\n"
+        "1,10,4.5,2020-01-01 10:00:00,2020-01-01 10:05:00\n"
+        ",10,3.0,2020-01-01 11:00:00,2020-01-01 11:00:01\n"
+        "2,11,4.25,2020-01-02 09:00:00,2020-01-02 09:00:00\n"
+        "1,10,4.5,2020-01-01 10:00:00,2020-01-01 10:05:00\n"
+    )
+    src = os.path.join(scratch, "ratings.csv")
+    with open(src, "w") as f:
+        f.write(body)
+    out = os.path.join(scratch, "out")
+    main(["run", "rating_validation", "--ratings-csv", src, "--out", out])
+    ok = spark.read.parquet(os.path.join(out, "ratings")).collect()
+    bad = sorted(r.status for r in spark.read.parquet(os.path.join(out, "ratings_quarantine")).collect())
+    assert len(ok) == 2 and {r.rating for r in ok} == {4.5}
+    assert str(ok[0].rated_at) == "2020-01-01 10:00:00"
+    assert bad == ["bad_rating", "no_user"]
