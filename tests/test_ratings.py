@@ -128,3 +128,13 @@ def test_upsert_rewrites_only_touched_buckets(spark, scratch):
     assert sum(before[d] != after[d] for d in before) == 1
     rows = {r.user_id: (r.rating, r.n_versions) for r in got.collect()}
     assert len(rows) == 40 and rows[7] == (5.0, 2) and rows[8] == (3.0, 1)
+
+
+def test_genre_summary_of_the_example(spark, movies):
+    df = spark.createDataFrame(rating_rows(), SCHEMA)
+    got = {r.genre: r for r in polarization.genre_polarization_summary(
+        polarization.polarization_scores(df, min_n=4), movies).collect()}
+    assert set(got) == {None, "Drama", "War"}
+    assert got[None].n_eligible == 2 and got["Drama"].n_eligible == 1
+    assert got[None].max_controversy == pytest.approx(0.957427, abs=1e-6)
+    assert got["War"].mean_resid_std == pytest.approx(1.825742, abs=1e-6)
