@@ -84,3 +84,17 @@ def test_current_ratings_match_brute_force(spark):
     got = {(r.user_id, r.movie_id): (r.rating, r.rated_at, r.ingested_at, r.n_versions)
            for r in ratings.current_ratings(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == want
+
+
+def test_eligibility_grid_matches_brute_force(spark):
+    rows = generated_ratings(2500)
+    got = {(r.min_n, r.t): (r.n_eligible, r.max_controversy)
+           for r in polarization.eligibility_grid(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert len(got) == 9
+    for (min_n, t), (n, top) in got.items():
+        want = brute_polarization(rows, min_n, t)
+        assert n == len(want)
+        if want:
+            assert math.isclose(top, max(v[4] for v in want.values()), rel_tol=1e-9)
+        else:
+            assert top is None
