@@ -98,3 +98,30 @@ def test_eligibility_grid_matches_brute_force(spark):
             assert math.isclose(top, max(v[4] for v in want.values()), rel_tol=1e-9)
         else:
             assert top is None
+
+
+def test_debiasing_matches_brute_force(spark):
+    from ormeau.plans import factorization
+
+    rows = generated_ratings(1500, seed=31)
+    valid = [(u, m, r) for u, m, r, _, _ in rows if u is not None and m is not None and r in
+             {0.5 * k for k in range(1, 11)}]
+    mu = sum(r for _, _, r in valid) / len(valid)
+    b_i = defaultdict(float)
+    for _ in range(3):
+        su, nu = defaultdict(float), defaultdict(int)
+        for u, m, r in valid:
+            su[u] += r - mu - b_i[m]
+            nu[u] += 1
+        b_u = {u: su[u] / (10 + nu[u]) for u in su}
+        si, ni = defaultdict(float), defaultdict(int)
+        for u, m, r in valid:
+            si[m] += r - mu - b_u[u]
+            ni[m] += 1
+        b_i = defaultdict(float, {m: si[m] / (25 + ni[m]) for m in si})
+    got = {r.movie_id: r for r in factorization.iterative_debiasing(spark.createDataFrame(rows, SCHEMA), rounds=3).collect()}
+    assert set(got) == set(ni)
+    for m in ni:
+        assert got[m].n_i == ni[m]
+        assert math.isclose(got[m].b_i, b_i[m], rel_tol=1e-9, abs_tol=1e-12)
+        assert math.isclose(got[m].mean_resid, si[m] / ni[m], rel_tol=1e-9, abs_tol=1e-12)
