@@ -72,8 +72,8 @@ def with_clock_values(df: DataFrame, hms: str = "hms") -> DataFrame:
     zipped_sum = F.when(F.col("_n") >= 2, F.try_add(zipped_sum, F.try_multiply(v[1], w[1]))).otherwise(zipped_sum)
     zipped_sum = F.when(F.col("_n") >= 3, F.try_add(zipped_sum, v[2])).otherwise(zipped_sum)
     zipped = F.when(F.col(hms).isNotNull() & F.col("_all_int"), zipped_sum)
-    judged = values.select("*", status.alias("clock_status"), indexed.alias("indexed_seconds"),
+    converted = values.select("*", status.alias("clock_status"), indexed.alias("indexed_seconds"),
                            zipped.alias("zipped_seconds"))
     strict = F.when(F.col("clock_status") == "ok", F.col("indexed_seconds"))
     helpers = ["_parts", "_n", "_all_int"] + [f"{p}{i}" for p in ("_p", "_ok", "_v", "_d") for i in range(3)]
-    return judged.withColumn("strict_seconds", strict).drop(*helpers)
+    return converted.withColumn("strict_seconds", strict).drop(*helpers)

@@ -1,6 +1,6 @@
 """Clock-reading jobs over ``clock_readings`` (reading_id, station, hms).
 
-Each reading is judged alone, so every job is a projection or a small
+Each reading is converted alone, so every job is a projection or a small
 aggregate; a malformed reading never fails a job.
 """
 
@@ -16,8 +16,8 @@ from ormeau.sources.tables import read_table
 
 def validate_clock_times(df: DataFrame, hms: str = "hms") -> DataFrame:
     """Add ``seconds`` (NULL unless valid) and ``status`` for column ``hms``."""
-    judged = with_clock_values(df, hms)
-    return judged.select(*df.columns, F.col("strict_seconds").alias("seconds"), F.col("clock_status").alias("status"))
+    converted = with_clock_values(df, hms)
+    return converted.select(*df.columns, F.col("strict_seconds").alias("seconds"), F.col("clock_status").alias("status"))
 
 
 def clock_to_seconds(df: DataFrame, hms: str = "hms", mode: str = "indexed") -> DataFrame:
@@ -25,8 +25,8 @@ def clock_to_seconds(df: DataFrame, hms: str = "hms", mode: str = "indexed") ->
     'indexed' (first three parts) or 'zipped' (weighted parts present)."""
     if mode not in ("indexed", "zipped"):
         raise ValueError(f"unknown mode {mode!r}")
-    judged = with_clock_values(df, hms)
-    return judged.select(*df.columns, F.col(f"{mode}_seconds").alias("seconds"))
+    converted = with_clock_values(df, hms)
+    return converted.select(*df.columns, F.col(f"{mode}_seconds").alias("seconds"))
 
 
 def validate_clock_readings(readings: DataFrame) -> DataFrame:
@@ -95,11 +95,11 @@ def clock_status_by_station(readings: DataFrame) -> DataFrame:
 def clock_converter_comparison(readings: DataFrame) -> DataFrame:
     """Readings on which the strict, indexed and zipped converters disagree
     (NULL equal only to NULL)."""
-    judged = with_clock_values(readings)
+    converted = with_clock_values(readings)
     agree = F.col("strict_seconds").eqNullSafe(F.col("indexed_seconds")) & F.col("indexed_seconds").eqNullSafe(
         F.col("zipped_seconds")
     )
-    return judged.where(~agree).select(
+    return converted.where(~agree).select(
         "reading_id", "hms", F.col("clock_status").alias("status"), "strict_seconds", "indexed_seconds",
         "zipped_seconds",
     )

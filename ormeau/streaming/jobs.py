@@ -190,13 +190,13 @@ CLOCK_SCHEMA = "reading_id bigint, hms string, seconds bigint, status string"
 
 def start_clock_validation(readings: DataFrame, out: str, checkpoint: str,
                            trigger: dict | None = None) -> list[StreamingQuery]:
-    """Judge each arriving reading alone; valid ones are appended to
+    """Check each arriving reading alone; valid ones are appended to
     ``out/valid`` and the others, with their status, to ``out/quarantine``
     through Spark's exactly-once file sink."""
-    judged = validate_clock_readings(readings)
+    checked = validate_clock_readings(readings)
     return [
-        start(judged.where(F.col("status") == "ok"), f"{checkpoint}/valid", path=f"{out}/valid", trigger=trigger),
-        start(judged.where(F.col("status") != "ok"), f"{checkpoint}/quarantine", path=f"{out}/quarantine",
+        start(checked.where(F.col("status") == "ok"), f"{checkpoint}/valid", path=f"{out}/valid", trigger=trigger),
+        start(checked.where(F.col("status") != "ok"), f"{checkpoint}/quarantine", path=f"{out}/quarantine",
               trigger=trigger),
     ]
 
