@@ -138,3 +138,9 @@ def test_genre_summary_of_the_example(spark, movies):
     assert got[None].n_eligible == 2 and got["Drama"].n_eligible == 1
     assert got[None].max_controversy == pytest.approx(0.957427, abs=1e-6)
     assert got["War"].mean_resid_std == pytest.approx(1.825742, abs=1e-6)
+
+
+def test_most_rated_breaks_ties_by_film_and_keeps_missing_titles(spark, movies):
+    rows = [(u, m, 3.0, T0, T0) for u, m in [(1, 30), (2, 30), (1, 10), (2, 10), (3, 20), (None, 20), (1, None)]]
+    got = ratings.most_rated_movies(spark.createDataFrame(rows, SCHEMA), movies, k=3).collect()
+    assert [(r.rk, r.movie_id, r.title, r.n_rows) for r in got] == [(1, 10, "A", 2), (2, 20, "B", 2), (3, 30, None, 2)]
