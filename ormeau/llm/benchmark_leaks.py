@@ -35,7 +35,7 @@ NAME = "\x01"  # stands before a capitalised word that doesn't open a sentence
 
 def _template_words(text: Column) -> Column:
     """Lower-case words, with ``NAME`` before names."""
-    named = F.regexp_replace(text, r"(?<=[\p{Ll}\p{Nd},;:]\s)(?=\p{Lu})", NAME)
+    named = F.regexp_replace(text, r"(?<=[\p{Ll}\p{Nd},;:]\s)(?=\p{Lu}\p{Ll})", NAME)
     plain = F.btrim(F.lower(F.regexp_replace(named, r"[^\p{L}\p{M}\p{N}\x01]+", " ")), F.lit(" "))
     return F.when(plain == "", F.array().cast("array<string>")).otherwise(F.split(plain, " "))
 

@@ -47,8 +47,9 @@ def document_statistics(documents: DataFrame, keep: list[Column]) -> DataFrame:
     text = F.col("text")
     base = documents.select(*keep, text_or_empty().alias("text"))
     trimmed = F.btrim(text, F.lit(SPACES))
+    before = [c for c in base.columns if c != "text"]
     split = base.select(
-        *[c for c in base.columns if c != "text"],
+        *before,
         F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+")).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "").alias("lines"),
         F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
@@ -57,26 +58,35 @@ def document_statistics(documents: DataFrame, keep: list[Column]) -> DataFrame:
         F.regexp_count(text, F.lit(r"\p{Lu}")).cast("long").alias("n_upper"),
     )
     rest = [c for c in split.columns if c not in ("words", "lines")]
+    # A window is the upper bits of its hash with its place in the lower bits, so
+    # that plain numbers can be sorted; the place gets as many bits as it needs.
     last_start = F.greatest(F.size("words") - 2, F.lit(0))
+    places = F.lit(2).cast("double") ** F.length(F.bin(F.size("words")))
+    placed = split.select("*", places.cast("long").alias("places"))
     windows = F.transform(
         F.slice("words", F.lit(1), last_start),
-        lambda w, i: F.struct(F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)).alias("window"), i.alias("at")))
-    counted = split.select(
-        *rest,
+        lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)).bitwiseAND(-F.col("places")).bitwiseOR(i.cast("long")))
+    counted = placed.select(
+        *rest, "places",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.sort_array(windows).alias("sorted"),
     )
-    rest = [c for c in counted.columns if c != "sorted"]
+    rest = [c for c in counted.columns if c not in ("sorted", "places")]
     # In sorted order, a repeated window has an equal one just before or after it.
     repeated = F.transform("sorted", lambda w, i: F.when(
-        (w["window"] == F.get("sorted", i + 1)["window"]) | (w["window"] == F.get("sorted", i - 1)["window"]), w["at"]))
+        w.bitwiseXOR(F.get("sorted", i + 1)).between(0, F.col("places") - 1)
+        | w.bitwiseXOR(F.get("sorted", i - 1)).between(0, F.col("places") - 1),
+        w.bitwiseAND(F.col("places") - 1)))
     starts = counted.select(*rest, F.sort_array(F.array_compact(repeated)).alias("starts"))
     covered = F.aggregate(
         F.transform("starts", lambda at, i: F.least(F.get("starts", i + 1) - at, F.lit(3))),
-        F.lit(0), lambda total, x: total + x)
-    return starts.select(*rest, covered.cast("long").alias("n_repeat_words"))
+        F.lit(0).cast("long"), lambda total, x: total + x)
+    # Read through inline(), the counts are made once per row; filters on them
+    # would otherwise move down and repeat the work above for every reference.
+    counts = [c for c in rest if c not in before] + ["n_repeat_words"]
+    return starts.select(*rest, covered.alias("n_repeat_words")).select(*before, F.inline(F.array(F.struct(*counts))))
 
 
 def features() -> dict[str, Column]:
@@ -170,7 +180,7 @@ def _totals(cells: DataFrame, where: list[Column]) -> list[tuple[int, int]]:
     return [(row[f"bad_{k}"], row[f"good_{k}"]) for k in range(len(where))]
 
 
-def learn_rejection_rules(documents: DataFrame, labels: DataFrame, max_documents: int = 20_000,
+def learn_rejection_rules(documents: DataFrame, labels: DataFrame, max_documents: int = 10_000,
                           max_rules: int = 8, max_conditions: int = 4, min_precision: float = 0.9,
                           min_covered: int = 5) -> list[Rule]:
     """An ordered list of rules that find documents labelled 0.
