@@ -62,15 +62,13 @@ def with_clock_values(df: DataFrame, hms: str = "hms") -> DataFrame:
         .when(~in_range(2, 59), F.lit("second"))
         .otherwise(F.lit("ok"))
     )
+    # Parts are 64-bit numbers; only the sum, not each step towards it, has to be one too.
     v = [F.when(F.col(f"_ok{i}"), F.col(f"_v{i}")) for i in range(3)]
-    w = [F.lit(x).cast("bigint") for x in WEIGHTS]
-    indexed = F.when(
-        (F.col("_n") >= 3) & v[0].isNotNull() & v[1].isNotNull() & v[2].isNotNull(),
-        F.try_add(F.try_add(F.try_multiply(v[0], w[0]), F.try_multiply(v[1], w[1])), v[2]),
-    )
-    zipped_sum = F.try_multiply(v[0], w[0])
-    zipped_sum = F.when(F.col("_n") >= 2, F.try_add(zipped_sum, F.try_multiply(v[1], w[1]))).otherwise(zipped_sum)
-    zipped_sum = F.when(F.col("_n") >= 3, F.try_add(zipped_sum, v[2])).otherwise(zipped_sum)
+    terms = [v[i].cast("decimal(20,0)") * F.lit(WEIGHTS[i]).cast("decimal(4,0)") for i in range(3)]
+    indexed = F.when(F.col("_n") >= 3, (terms[0] + terms[1] + terms[2]).try_cast("bigint"))
+    zipped_sum = (
+        F.when(F.col("_n") >= 3, terms[0] + terms[1] + terms[2]).when(F.col("_n") == 2, terms[0] + terms[1]).otherwise(terms[0])
+    ).try_cast("bigint")
     zipped = F.when(F.col(hms).isNotNull() & F.col("_all_int"), zipped_sum)
     converted = values.select("*", status.alias("clock_status"), indexed.alias("indexed_seconds"),
                            zipped.alias("zipped_seconds"))

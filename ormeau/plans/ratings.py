@@ -308,19 +308,19 @@ def rater_drift_by_year(ratings: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_raters_by_movie(ratings: DataFrame, rsd: float = 0.015) -> DataFrame:
-    """Per film: exact rows and a HyperLogLog++ estimate of distinct raters.
+def approx_distinct_raters_by_movie(ratings: DataFrame, log2_buckets: int = 13) -> DataFrame:
+    """Per film: exact rows and an estimate of distinct raters.
 
-    ``rsd`` 0.015 gives 2^13 registers per film (about 6 KB of partial state
-    per film and task); a 5 % error is then more than four standard errors,
-    and small counts are corrected to near-exact values.
+    The HyperLogLog sketch has 2^``log2_buckets`` registers for a film with many
+    raters, so a 5 % error is more than four standard errors; a film with few
+    raters is held as a sparse list and counted almost exactly.
     """
     return (
         ratings.where(F.col("movie_id").isNotNull() & F.col("user_id").isNotNull())
         .groupBy("movie_id")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
-            F.approx_count_distinct("user_id", rsd).cast("double").alias("n_users_est"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log2_buckets)).cast("double").alias("n_users_est"),
         )
     )
 

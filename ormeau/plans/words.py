@@ -71,11 +71,13 @@ def normalized_words(lines: DataFrame) -> DataFrame:
 
     Pieces without a letter or digit are dropped before normalizing (they
     are exactly the ones that would become empty), so the filter tests the
-    raw piece and each kept piece is normalized once.
+    raw piece and each kept piece is normalized once.  Each letter is lowered
+    by itself: a final capital sigma becomes a plain one, and a dotted capital I
+    gets no combining dot.
     """
     pieces = lines.select(F.explode(F.split(F.col("line"), WHITESPACE_RUN, -1)).alias("piece"))
     return pieces.where(F.col("piece").rlike(HAS_ALNUM)).select(
-        F.lower(F.regexp_replace("piece", EDGE_PUNCTUATION, "")).alias("word")
+        F.lower(F.translate(F.regexp_replace("piece", EDGE_PUNCTUATION, ""), "\u03a3\u0130", "\u03c3i")).alias("word")
     )
 
 

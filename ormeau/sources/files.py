@@ -111,11 +111,39 @@ def scan_delimited(lines: DataFrame, line_col: str = "line", sep: str = ";") ->
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\\N"}
 
 
+# Other names under which a column may stand in a header.
+CSV_NAMES = {"userId": "user_id", "movieId": "movie_id", "timestamp": "rated_at"}
+
+
+def _scan_headed_csv(spark: SparkSession, path: str, schema: str, defaults: dict[str, str]) -> DataFrame:
+    """Read CSV by the names in its header, in any order.
+
+    Unknown or repeated names raise ``ValueError``, and so do missing ones unless
+    ``defaults`` names a column to take instead.  A time may also be given in
+    seconds since 1970.  A value that is not of its column's type becomes NULL.
+    """
+    raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    names = [CSV_NAMES.get(c.strip(), c.strip()) for c in raw.columns]
+    kinds = dict(field.split(" ") for field in schema.split(", "))
+    missing = [c for c in kinds if c not in names and defaults.get(c) not in names]
+    if missing or len(set(names)) < len(names) or not set(names) <= set(kinds):
+        raise ValueError(f"{path}: header {raw.columns} does not name {list(kinds)}")
+    raw = raw.toDF(*names)
+
+    def value(name: str):
+        text = F.col(name if name in names else defaults[name])
+        if kinds[name] != "timestamp_ntz":
+            return text.try_cast(kinds[name])
+        return F.coalesce(F.timestamp_seconds(text.try_cast("bigint")).cast("timestamp_ntz"), text.try_cast("timestamp_ntz"))
+
+    return raw.select(*[value(c).alias(c) for c in kinds])
+
+
 def scan_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read headed ratings CSV files with a declared schema."""
-    return spark.read.options(**CSV_READ_OPTIONS).schema(RATINGS_CSV_SCHEMA).csv(path)
+    """Read headed ratings CSV files; without an ingestion time, the rating time stands for it."""
+    return _scan_headed_csv(spark, path, RATINGS_CSV_SCHEMA, {"ingested_at": "rated_at"})
 
 
 def scan_movies_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the headed film catalog CSV with RFC 4180 quoting and a declared schema."""
-    return spark.read.options(**CSV_READ_OPTIONS).schema(MOVIES_CSV_SCHEMA).csv(path)
+    """Read the headed film catalog CSV with RFC 4180 quoting."""
+    return _scan_headed_csv(spark, path, MOVIES_CSV_SCHEMA, {})

@@ -18,9 +18,8 @@ def shared_work_dir(spark: SparkSession) -> str:
 
     Jobs cut long lineages and keep streaming checkpoints there, so it must
     be storage every executor shares; it is read from the session, never
-    invented.  Without it, Spark's default streaming checkpoint location and
-    then a folder under the SQL warehouse (Spark's own shared location for
-    managed tables) are used.
+    invented.  Without it, Spark's default streaming checkpoint location is
+    used; if that is unset too, this raises ``ValueError``.
     """
     path = (
         spark.conf.get("spark.checkpoint.dir", None)
@@ -28,7 +27,7 @@ def shared_work_dir(spark: SparkSession) -> str:
         or spark.conf.get("spark.sql.streaming.checkpointLocation", None)
     )
     if not path:
-        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_ormeau_work"
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")

@@ -32,12 +32,9 @@ from ormeau.streaming.runtime import (
     stream_table,
 )
 
-# Rows equal in every column share their ingestion time, so repeated loads
-# meet within this delay of each other in an ingestion-ordered stream; older
-# de-duplication state is dropped.  A row whose ingestion time trails the
-# newest one seen by more than this delay would be discarded as late, which
-# an ingestion-ordered stream never produces.
-DEDUP_DELAY = "7 days"
+# Repeated rows are removed without a watermark, because one would also discard
+# valid rows that land late, such as a backfilled file.  The state then holds a
+# key per distinct row for good; keep it in RocksDB (``STATE_STORE_SETTINGS``).
 
 
 # Word counts ---------------------------------------------------------------
@@ -65,17 +62,11 @@ def _event_time(df: DataFrame, column: str) -> DataFrame:
     return df.withColumn("_event", F.col(column).cast("timestamp"))
 
 
-def start_rating_ingest(ratings: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-                        dedup_delay: str = DEDUP_DELAY) -> StreamingQuery:
+def start_rating_ingest(ratings: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Validate arriving ratings; accepted rows go once to ``out/accepted``,
     rejected rows with their status to ``out/quarantine``."""
     checked = ratings.select(*RATING_COLUMNS, rating_status().alias("status"))
-    accepted = (
-        _event_time(checked.where(F.col("status") == "ok"), "ingested_at")
-        .withWatermark("_event", dedup_delay)
-        .dropDuplicates([*RATING_COLUMNS, "_event"])
-        .drop("_event")
-    )
+    accepted = checked.where(F.col("status") == "ok").dropDuplicates(RATING_COLUMNS)
     rejected = checked.where(F.col("status") != "ok")
     accepted_log, quarantine_log = changelog_writer(f"{out}/accepted"), changelog_writer(f"{out}/quarantine")
 
@@ -104,20 +95,14 @@ def streaming_rating_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 # Current ratings -------------------------------------------------------------
 
-def start_current_ratings(ratings: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-                          dedup_delay: str = DEDUP_DELAY) -> StreamingQuery:
-    """Latest rating of every (user, film): exact repeats are dropped within
-    the de-duplication delay, then each pair keeps its greatest version
+def start_current_ratings(ratings: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Latest rating of every (user, film): exact repeats are dropped,
+    then each pair keeps its greatest version
     (rated_at, ingested_at, rating) and counts its versions."""
     usable = ratings.where(
         F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & F.col("rating").isNotNull()
     )
-    versions = (
-        _event_time(usable, "ingested_at")
-        .withWatermark("_event", dedup_delay)
-        .dropDuplicates([*RATING_COLUMNS, "_event"])
-    )
-    latest = versions.groupBy("user_id", "movie_id").agg(
+    latest = usable.dropDuplicates(RATING_COLUMNS).groupBy("user_id", "movie_id").agg(
         F.max(F.struct("rated_at", "ingested_at", "rating")).alias("v"),
         F.count(F.lit(1)).alias("n_versions"),
     ).select("user_id", "movie_id", "v.rating", "v.rated_at", "v.ingested_at", "n_versions")
@@ -155,13 +140,14 @@ def start_polarization(ratings: DataFrame, out: str, checkpoint: str, trigger: d
 
     def rescore(batch: DataFrame, batch_id: int) -> None:
         cells_log(rating_cells(batch), batch_id)
-        logged = spark.read.parquet(f"{out}/cells").where(F.col(BATCH_COL) <= batch_id)
+        logged = read_changelog(spark, f"{out}/cells", CELLS_SCHEMA).where(F.col(BATCH_COL) <= batch_id)
         cells = logged.groupBy("user_id", "movie_id", "rating").agg(F.sum("c").alias("c"))
         scores_log(film_statistics_from_cells(cells).where(eligible(min_n, t)), batch_id)
 
     return start(ratings.select(*RATING_COLUMNS), checkpoint, sink=rescore, trigger=trigger)
 
 
+CELLS_SCHEMA = "user_id bigint, movie_id bigint, rating double, c bigint"
 SCORES_SCHEMA = (
     "movie_id bigint, n bigint, resid_std double, prop_pos double, balance double, controversy double, "
     "mean_resid double, min_resid double, max_resid double"
@@ -171,7 +157,7 @@ SCORES_SCHEMA = (
 def polarization_result(spark: SparkSession, out: str) -> DataFrame:
     """Scores after the latest batch that added cells (empty if no film is
     eligible)."""
-    cells = read_changelog(spark, f"{out}/cells", "user_id bigint, movie_id bigint, rating double, c bigint")
+    cells = read_changelog(spark, f"{out}/cells", CELLS_SCHEMA)
     scores = read_changelog(spark, f"{out}/scores", SCORES_SCHEMA)
     last = cells.agg(F.max(BATCH_COL)).scalar()
     return scores.where(F.col(BATCH_COL) == last).drop(BATCH_COL)

@@ -40,15 +40,10 @@ def strict(hms):
 
 
 def weighted(values):
-    # Every partial sum must stay within 64 bits, as the result does.
-    total = 0
-    for v, w in zip(values, (3600, 60, 1)):
-        term = v * w
-        if not fits(term):
-            return None
-        total += term
-        if not fits(total):
-            return None
+    # Only the result has to fit in 64 bits.
+    total = sum(v * w for v, w in zip(values, (3600, 60, 1)))
+    if not fits(total):
+        return None
     return total
 
 

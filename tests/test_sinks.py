@@ -96,3 +96,16 @@ def test_session_settings_are_restored(spark):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert spark.conf.get("spark.sql.files.maxRecordsPerFile") == "0"
+
+
+def test_csv_columns_are_read_by_name(spark, scratch):
+    path = os.path.join(scratch, "ratings.csv")
+    with open(path, "w") as file:  # made-up ratings
+        file.write("rating,userId,movieId,timestamp\n4.5,7,3,964982703\n")
+    row = files.scan_ratings_csv(spark, path).first()
+    assert (row["user_id"], row["movie_id"], row["rating"]) == (7, 3, 4.5)
+    assert str(row["rated_at"]) == str(row["ingested_at"]) == "2000-07-30 18:45:03"
+    with open(os.path.join(scratch, "other.csv"), "w") as file:
+        file.write("stars,userId,movieId,timestamp\n4.5,7,3,964982703\n")
+    with pytest.raises(ValueError):
+        files.scan_ratings_csv(spark, os.path.join(scratch, "other.csv"))

@@ -96,3 +96,8 @@ def test_word_frequencies_on_any_text_column(spark):
     df = spark.createDataFrame([("a a b",), ("b",)], "body string")
     assert as_dict(words.word_frequencies(df, "body")) == {"a": 2, "b": 2}
     assert as_dict(words.word_frequencies(df, "body", min_count=3)) == {}
+
+
+def test_letters_are_lowered_one_by_one(spark):
+    lines = spark.createDataFrame([("ΟΔΟΣ οδοσ İzmir izmir",)], "line string")
+    assert {r["word"]: r["count"] for r in words.word_count_normalized(lines).collect()} == {"οδοσ": 2, "izmir": 2}
