@@ -92,17 +92,18 @@ def user_rating_means(ratings: DataFrame) -> DataFrame:
     )
 
 
-def rating_residuals(ratings: DataFrame) -> DataFrame:
+def rating_residuals(ratings: DataFrame, spread: int = 32) -> DataFrame:
     """Each rating with a known user minus that user's mean rating.
 
-    The per-user means are a partial aggregate joined back by user_id.  The
-    join strategy is left to adaptive execution: it broadcasts the means when
-    their measured size allows and otherwise shuffles both sides, splitting a
-    hot user's partition (skew join) instead of sending it to one task.
+    One rater may hold a large share of all rows.  When the means are too many
+    to broadcast, every rater's rows are therefore joined in ``spread`` parts,
+    dealt by film, with the mean repeated for each part.
     """
     rated = ratings.where(F.col("user_id").isNotNull())
     means = rated.groupBy("user_id").agg(F.avg("rating").alias("user_mean"))
-    return rated.join(means, "user_id").withColumn("resid", F.col("rating") - F.col("user_mean"))
+    means = means.select("user_id", "user_mean", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("_part"))
+    dealt = rated.withColumn("_part", F.pmod(F.hash("movie_id"), F.lit(spread)))
+    return dealt.join(means, ["user_id", "_part"]).drop("_part").withColumn("resid", F.col("rating") - F.col("user_mean"))
 
 
 def movie_rating_summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:

@@ -7,6 +7,9 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,13 +22,16 @@ def shared_work_dir(spark: SparkSession) -> str:
     Jobs cut long lineages and keep streaming checkpoints there, so it must
     be storage every executor shares; it is read from the session, never
     invented.  Without it, Spark's default streaming checkpoint location is
-    used; if that is unset too, this raises ``ValueError``.
+    used.  If that is unset too, a session that runs on this machine alone gets
+    a new temporary folder; on a cluster this raises ``ValueError``.
     """
     path = (
         spark.conf.get("spark.checkpoint.dir", None)
         or spark.sparkContext.getCheckpointDir()
         or spark.conf.get("spark.sql.streaming.checkpointLocation", None)
     )
+    if not path and re.match(r"local(\[|$)", spark.sparkContext.master):
+        path = tempfile.mkdtemp(prefix="run-")
     if not path:
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if spark.sparkContext.getCheckpointDir() is None:

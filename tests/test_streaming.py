@@ -162,3 +162,18 @@ def test_raw_export_files_parsed_as_they_land(spark, scratch):
         ("b.csv", 2, 13, "g2", None), ("c.csv", 2, 13, "g3", 9.0),
     ]
     assert len({r.line_id for r in got}) == len(got)
+
+
+def test_a_file_that_lands_late_keeps_its_ratings(spark, scratch):
+    """A January file arrives after a February one (made-up ratings)."""
+    landing = os.path.join(scratch, "landing")
+    for month in ("2024-02", "2024-01"):
+        spark.sql(
+            f"SELECT 1L user_id, 2L movie_id, 4.0D rating, timestamp_ntz'{month}-01 10:00:00' rated_at, "
+            f"timestamp_ntz'{month}-01 10:05:00' ingested_at FROM range(2)").coalesce(1).write.mode("append").parquet(landing)
+        stream = stream_folder(spark, landing, SCHEMAS["ratings"], max_files_per_trigger=1)
+        finish(jobs.start_rating_ingest(stream, f"{scratch}/ingest", f"{scratch}/ingest-checkpoint"))
+        finish(jobs.start_current_ratings(stream, f"{scratch}/current", f"{scratch}/current-checkpoint"))
+    assert jobs.rating_ingest_result(spark, f"{scratch}/ingest").count() == 2
+    current = jobs.current_ratings_result(spark, f"{scratch}/current").collect()
+    assert [(r["n_versions"], str(r["rated_at"])) for r in current] == [(2, "2024-02-01 10:00:00")]
