@@ -12,11 +12,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ormeau.llm import (
     benchmark_leaks, byte_pairs, licenses, line_duplicates, linked_groups, near_duplicates, page_text, passage_quality,
-    quality_rules, range_coder, token_files, transcripts)
+    quality_rules, range_coder, token_files, transcripts, word_arrays)
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long, words string"
 ODD_TEXTS = [None, "", " \n\t ", "one", "é ß 中文 😀 x", "same line of five words\nsame line of five words", "x" * 50_000, "a b " * 20_000]
@@ -167,6 +168,17 @@ def test_near_duplicates_match_brute_force(spark):
         i: (len(sets[i]), c, c == i) for i, c in enumerate(component)}
 
 
+def test_one_word_said_over_and_over_does_not_make_lines_alike():
+    texts = [f"{prose(seed, 60)} {'again ' * 400}" for seed in (1, 2)]
+    (_, _, words), = word_arrays.text_slices(pa.array(texts))
+    *_, bits, more_bits = line_duplicates.line_fingerprints(words)
+    assert (int(bits[0]) ^ int(bits[1])) & (2**64 - 1)
+    close = [texts[0], texts[0].replace("again again", "again", 3)]
+    (_, _, words), = word_arrays.text_slices(pa.array(close))
+    *_, bits, more_bits = line_duplicates.line_fingerprints(words)
+    assert ((int(bits[0]) ^ int(bits[1])) & (2**64 - 1)).bit_count() <= 6
+
+
 def test_repeated_and_close_lines_stay_once(spark):
     line, other = prose(1, 60), prose(2, 60)
     close = line.replace(line.split()[30], line.split()[30] + "x", 1)
