@@ -94,8 +94,13 @@ def clock_status_by_station(readings: DataFrame) -> DataFrame:
 
 def clock_converter_comparison(readings: DataFrame) -> DataFrame:
     """Readings on which the strict, indexed and zipped converters disagree
-    (NULL equal only to NULL)."""
-    converted = with_clock_values(readings)
+    (NULL equal only to NULL).
+
+    The converted values pass through ``inline``, below which Spark pushes no
+    filter; otherwise the filter would repeat the conversion for each value it reads.
+    """
+    values = ["reading_id", "hms", "clock_status", "strict_seconds", "indexed_seconds", "zipped_seconds"]
+    converted = with_clock_values(readings).select(F.inline(F.array(F.struct(*values))))
     agree = F.col("strict_seconds").eqNullSafe(F.col("indexed_seconds")) & F.col("indexed_seconds").eqNullSafe(
         F.col("zipped_seconds")
     )

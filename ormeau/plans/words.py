@@ -8,6 +8,8 @@ surrounding punctuation instead.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,15 +98,18 @@ def approx_distinct_words(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def approx_top_words(lines: DataFrame, support: float = 0.001) -> DataFrame:
-    """Tokens holding at least ``support`` of all tokens, with their counts.
+    """Tokens holding at least ``support`` of all tokens, with estimated counts.
 
-    Counting is a hash aggregate whose per-task memory is bounded (it spills);
-    the threshold is then applied against the exact total, so every reported
-    count is exact and every heavy hitter is reported.
+    One frequent-items sketch per task, merged at the end, follows ``10 / support``
+    tokens at a time, however many there are.  A count is then off by less than a
+    quarter of ``support * total``.  Tokens are reported from three quarters of the
+    support on: none that reaches it is missed, and none below half of it appears.
     """
-    counts = word_count(lines)
-    total = counts.agg(F.sum("count")).scalar()
-    return counts.where(F.col("count") >= total * support).select("word", F.col("count").alias("est_count"))
+    most, followed = math.ceil(4 / (3 * support)), math.ceil(10 / support)
+    sketch = tokens(lines).agg(
+        F.call_function("approx_top_k", F.col("word"), F.lit(most), F.lit(followed)).alias("top"), F.count(F.lit(1)).alias("total"))
+    return sketch.select("total", F.inline("top").alias("word", "est_count")).where(
+        F.col("est_count") >= 0.75 * support * F.col("total")).select("word", "est_count")
 
 
 def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +157,3 @@ WORD_COUNT_NORMALIZED_SQL = f"""SELECT word, count(*) AS count FROM (
   SELECT lower(regexp_replace(piece, '^[^\\pL\\pN]+|[^\\pL\\pN]+$', '', 'g')) AS word
   FROM (SELECT unnest(regexp_split_to_array(line, '{duckdb_sql.WS_CLASS}+')) AS piece FROM text_lines))
 WHERE word <> '' GROUP BY word"""
-
-HEAVY_HITTER_WORDS_SQL = f"""SELECT word, count AS est_count FROM (
-  SELECT word, count(*) AS count, sum(count(*)) OVER () AS total FROM {_TOKENS} GROUP BY word)
-WHERE count >= 0.001 * total"""

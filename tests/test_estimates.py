@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from ormeau.plans import factorization, ratings, trees
+from ormeau.plans import factorization, ratings, trees, words
 from ormeau.sources.tables import read_table
 
 
@@ -99,3 +99,26 @@ def test_accuracy_report_ranks_models_on_held_out_pairs(spark, data):
     assert len({r.n for r in got.values()}) == 1 and got["offsets"].n > 0
     assert got["offsets"].rmse < got["global_mean"].rmse
     assert got["factors"].rmse < got["global_mean"].rmse
+
+
+def test_heavy_hitters_stay_within_their_bounds(spark):
+    # Made-up text: 60,000 rare tokens, more than the sketch follows, and 40 frequent ones around the threshold.
+    frequent = {f"often{k}": 20 * k for k in range(1, 41)}
+    text = [f"rare{k}" for k in range(60_000)] + [w for w, n in frequent.items() for _ in range(n)]
+    lines = spark.createDataFrame([(" ".join(text[k::500]),) for k in range(500)], "line string").repartition(4)
+    found = {r["word"]: r["est_count"] for r in words.approx_top_words(lines).collect()}
+    total = len(text)
+    assert {w for w, n in frequent.items() if n >= 0.001 * total} <= set(found)
+    assert all(frequent.get(w, 1) >= 0.0005 * total and abs(n - frequent.get(w, 1)) <= 0.0005 * total for w, n in found.items())
+
+
+def test_rating_model_takes_ids_beyond_32_bits(spark):
+    base = 3_000_000_000
+    # Made-up ratings: 30 raters of 20 films.
+    rows = [(base + u, base + m, float(1 + (u + m) % 5)) for u in range(30) for m in range(20)]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double").selectExpr(
+        "*", "TIMESTAMP_NTZ'2020-01-01' AS rated_at", "TIMESTAMP_NTZ'2020-01-01' AS ingested_at")
+    numbered = factorization.dense_ids(ratings, "user_id", "user").collect()
+    assert sorted(r["user"] for r in numbered) == list(range(30)) and len({r["user_id"] for r in numbered}) == 30
+    predicted = factorization.rating_prediction_model(ratings, rank=2, max_iter=2, offset_rounds=1).collect()
+    assert predicted and all(r["user_id"] >= base and 0 < r["prediction"] < 6 for r in predicted)
