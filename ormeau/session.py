@@ -16,22 +16,24 @@ from pyspark.sql import SparkSession
 MB = 1 << 20
 
 
-def scale_settings(input_bytes: int, advisory_partition_bytes: int = 256 * MB,
-                   max_split_bytes: int = 256 * MB, min_partitions: int = 200) -> dict[str, str]:
+def scale_settings(input_bytes: int, shuffled_share: float = 0.1, advisory_partition_bytes: int = 512 * MB,
+                   max_split_bytes: int = 1024 * MB, min_partitions: int = 200) -> dict[str, str]:
     """Settings for a job reading about ``input_bytes`` of input.
 
-    The initial shuffle partition count assumes a shuffle as large as the
-    input (the worst case, before partial aggregation shrinks it); adaptive
-    execution merges partitions smaller than ``advisory_partition_bytes``.
+    The initial shuffle partition count allows for the largest shuffle moving
+    ``shuffled_share`` of the input, after column pruning and partial aggregation;
+    adaptive execution merges partitions smaller than ``advisory_partition_bytes``.
+    Input splits grow with the input, up to ``max_split_bytes``.
     """
-    partitions = max(min_partitions, math.ceil(input_bytes / advisory_partition_bytes))
+    partitions = max(min_partitions, math.ceil(shuffled_share * input_bytes / advisory_partition_bytes))
+    split_bytes = min(max_split_bytes, max(128 * MB, input_bytes // 20_000))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(advisory_partition_bytes),
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.files.maxPartitionBytes": str(max_split_bytes),
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
         "spark.sql.session.timeZone": "UTC",
     }
 

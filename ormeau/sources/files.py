@@ -27,12 +27,13 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of the text files under ``path``.
 
     Columns: ``file_name``, ``line_order`` (a key increasing in file order:
-    the split's byte offset, then the row's position in the scan) and
+    the file's path, the split's byte offset, then the row's position in the scan) and
     ``line``.  No sort or shuffle is needed to build it.
     """
     return spark.read.text(path).select(
         F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"),
         F.struct(
+            F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("position"),
         ).alias("line_order"),
@@ -46,8 +47,8 @@ def skip_file_headers(lines: DataFrame) -> DataFrame:
     The first lines are found with one small aggregate per file and removed
     with an anti-join, so no file is ever gathered into a single task.
     """
-    firsts = lines.groupBy("file_name").agg(F.min("line_order").alias("line_order"))
-    return lines.join(firsts, ["file_name", "line_order"], "left_anti")
+    firsts = lines.groupBy("line_order.path").agg(F.min("line_order").alias("line_order"))
+    return lines.join(firsts, "line_order", "left_anti").select(*lines.columns)
 
 
 def raw_lines(reader_df: DataFrame, with_position: bool = True) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,8 +69,11 @@ def write_text_report(df: DataFrame, path: str, order_by: list[str], column: str
 def write_csv_report(df: DataFrame, path: str, order_by: list[str]) -> None:
     """Write a headed RFC 4180 CSV report as one file, replacing an earlier report.
 
-    Array columns are joined with '|'.  Errors propagate to the caller.
+    Array columns are joined with '|'.  Errors propagate to the caller.  The file
+    is written in a new folder beside ``path`` and takes the place of an earlier
+    one in a single step, so readers never see half a report.
     """
+    staging = f"{path.rstrip('/')}-{uuid.uuid4().hex}"
     cols = []
     for f in df.schema.fields:
         if f.dataType.typeName() == "array":
@@ -84,8 +88,24 @@ def write_csv_report(df: DataFrame, path: str, order_by: list[str]) -> None:
         .options(**{k: v for k, v in CSV_OPTIONS.items() if k not in ("mode", "multiLine")})
         .option("nullValue", "")
         .option("emptyValue", '""')
-        .csv(path)
+        .csv(staging)
     )
+    _move_only_part(df.sparkSession, staging, path)
+
+
+def _move_only_part(spark: SparkSession, folder: str, path: str) -> None:
+    """Give the one part file in ``folder``, which this run wrote, the name ``path``, and remove the folder."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    source = hadoop.Path(folder)
+    conf = spark._jsc.hadoopConfiguration()
+    files = source.getFileSystem(conf)
+    (part,) = files.globStatus(hadoop.Path(source, "part-*"))
+    rename = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    qualified = files.makeQualified(source)
+    hadoop.FileContext.getFileContext(qualified.toUri(), conf).rename(part.getPath(), files.makeQualified(hadoop.Path(path)), options)
+    files.delete(source, True)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

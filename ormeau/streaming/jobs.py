@@ -122,45 +122,27 @@ def streaming_current_ratings_job(spark: SparkSession, data_dir: str) -> DataFra
 
 # Polarization ----------------------------------------------------------------
 
-def start_polarization(ratings: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-                       min_n: int = 30, t: float = 0.75) -> StreamingQuery:
-    """Keep polarization scores current.
+def start_polarization(ratings: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep what polarization scores need current.
 
     A new rating moves its user's mean and thereby every residual of that
-    user, so scores cannot be patched row by row.  Each micro-batch appends
+    user, so scores cannot be patched row by row.  Each micro-batch only appends
     its rating cells (rows per user, film and rating value) to ``out/cells``
-    (replay-safe), then rescores all cells into the snapshot
-    ``out/scores/batch_id=<n>``.  Cells are far fewer than rows, and a heavy
-    rater holds at most one cell per film and rating value; still, choose a
-    trigger interval that matches how fresh the scores need to be.
+    (replay-safe); :func:`polarization_result` scores them when asked.
     """
     cells_log = changelog_writer(f"{out}/cells")
-    scores_log = changelog_writer(f"{out}/scores")
-    spark = ratings.sparkSession
-
-    def rescore(batch: DataFrame, batch_id: int) -> None:
-        cells_log(rating_cells(batch), batch_id)
-        logged = read_changelog(spark, f"{out}/cells", CELLS_SCHEMA).where(F.col(BATCH_COL) <= batch_id)
-        cells = logged.groupBy("user_id", "movie_id", "rating").agg(F.sum("c").alias("c"))
-        scores_log(film_statistics_from_cells(cells).where(eligible(min_n, t)), batch_id)
-
-    return start(ratings.select(*RATING_COLUMNS), checkpoint, sink=rescore, trigger=trigger)
+    return start(ratings.select(*RATING_COLUMNS), checkpoint, trigger=trigger,
+                 sink=lambda batch, batch_id: cells_log(rating_cells(batch), batch_id))
 
 
 CELLS_SCHEMA = "user_id bigint, movie_id bigint, rating double, c bigint"
-SCORES_SCHEMA = (
-    "movie_id bigint, n bigint, resid_std double, prop_pos double, balance double, controversy double, "
-    "mean_resid double, min_resid double, max_resid double"
-)
 
 
-def polarization_result(spark: SparkSession, out: str) -> DataFrame:
-    """Scores after the latest batch that added cells (empty if no film is
-    eligible)."""
-    cells = read_changelog(spark, f"{out}/cells", CELLS_SCHEMA)
-    scores = read_changelog(spark, f"{out}/scores", SCORES_SCHEMA)
-    last = cells.agg(F.max(BATCH_COL)).scalar()
-    return scores.where(F.col(BATCH_COL) == last).drop(BATCH_COL)
+def polarization_result(spark: SparkSession, out: str, min_n: int = 30, t: float = 0.75) -> DataFrame:
+    """Scores of the eligible films over all rating cells logged so far."""
+    logged = read_changelog(spark, f"{out}/cells", CELLS_SCHEMA)
+    cells = logged.groupBy("user_id", "movie_id", "rating").agg(F.sum("c").alias("c"))
+    return film_statistics_from_cells(cells).where(eligible(min_n, t))
 
 
 def streaming_polarization_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,7 +263,7 @@ def start_tree_file_ingest(spark: SparkSession, landing: str, out: str, checkpoi
     records = changelog_writer(out)
 
     def parse(batch: DataFrame, batch_id: int) -> None:
-        numbered = number_lines(with_scan_position(batch), first_id=(batch_id << 32) + 1)
+        numbered = number_lines(with_scan_position(batch), first_id=(batch_id << 40) + 1)
         records(parse_tree_lines(numbered), batch_id)
 
     return start(raw, checkpoint, sink=parse, trigger=trigger)

@@ -19,7 +19,7 @@ def test_reports_tables_and_quarantine(spark, small_dir, scratch):
                 "tree_height_rejects", "tree_lines_parse"):
         assert main(["run", job, "--data-dir", small_dir, "--out", scratch]) == 0
     assert glob.glob(os.path.join(scratch, "word_count", "part-*"))
-    csv = glob.glob(os.path.join(scratch, "top_global.csv", "part-*.csv"))
+    csv = glob.glob(os.path.join(scratch, "top_global.csv"))
     assert len(csv) == 1 and open(csv[0]).readline().startswith("rk,movie_id,title,n,")
     report = [p for p in glob.glob(os.path.join(scratch, "species_by_genus", "part-*")) if os.path.getsize(p)]
     assert len(report) == 1

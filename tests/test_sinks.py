@@ -10,30 +10,26 @@ import pytest
 from ormeau.sources import files, sinks
 
 
-def part_files(path, suffix):
-    return sorted(p for p in glob.glob(os.path.join(path, "part-*")) if p.endswith(suffix))
-
-
 def test_csv_report_round_trip_keeps_quotes_spaces_and_order(spark, scratch):
     # Made-up catalog rows with quotes, commas and trailing spaces.
     rows = [(2, 'Say "Hi", Bob (2001)', "Drama|War"), (1, "Tail space ", None), (3, "Ωmega, The", "")]
     df = spark.createDataFrame(rows, "movie_id bigint, title string, genres string")
     out = os.path.join(scratch, "top.csv")
     sinks.write_csv_report(df, out, ["movie_id"])
-    assert len(part_files(out, ".csv")) == 1
+    assert os.path.isfile(out)
     back = files.scan_movies_csv(spark, out).collect()
     assert [tuple(r) for r in back] == [(1, "Tail space ", None), (2, 'Say "Hi", Bob (2001)', "Drama|War"),
                                         (3, "Ωmega, The", "")]
     sinks.write_csv_report(df.limit(1), out, ["movie_id"])
     assert len(files.scan_movies_csv(spark, out).collect()) == 1
+    assert not glob.glob(f"{out}-*")
 
 
 def test_empty_csv_report_keeps_header(spark, scratch):
     df = spark.createDataFrame([], "movie_id bigint, title string")
     out = os.path.join(scratch, "empty.csv")
     sinks.write_csv_report(df, out, ["movie_id"])
-    text = "".join(open(p).read() for p in part_files(out, ".csv"))
-    assert text.splitlines()[0] == "movie_id,title"
+    assert open(out).read().splitlines() == ["movie_id,title"]
 
 
 def test_text_report_is_one_ordered_file(spark, scratch):
@@ -63,6 +59,15 @@ def test_scan_text_and_header_skip(spark, scratch):
     assert sorted((r.file_name, r.line) for r in lines.collect()) == [("a.txt", "x"), ("a.txt", "y"), ("b.txt", "z")]
 
 
+def test_headers_of_files_with_one_name_in_two_folders_are_skipped(spark, scratch):
+    for folder in ("one", "two"):
+        os.mkdir(os.path.join(scratch, folder))
+        with open(os.path.join(scratch, folder, "a.txt"), "w") as f:
+            f.write(f"head\n{folder}\n")
+    lines = files.skip_file_headers(files.scan_text(spark, os.path.join(scratch, "*")))
+    assert sorted(r.line for r in lines.collect()) == ["one", "two"]
+
+
 def test_read_lines_numbers_lines_exactly(spark, scratch):
     bodies = {"b.csv": "".join(f"row {i}\n" for i in range(1, 2001)), "a.csv": "head\r\nx\r\n\r\ny\r\n"}
     for name, body in bodies.items():
@@ -84,7 +89,8 @@ def test_scale_settings_grow_with_input():
 
     small, big = scale_settings(10 << 30), scale_settings(100 << 40)
     assert small["spark.sql.shuffle.partitions"] == "200"
-    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    assert int(big["spark.sql.shuffle.partitions"]) == 20480
+    assert int(big["spark.sql.files.maxPartitionBytes"]) == 1 << 30
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
 
 
