@@ -171,12 +171,25 @@ def test_near_duplicates_match_brute_force(spark):
 def test_one_word_said_over_and_over_does_not_make_lines_alike():
     texts = [f"{prose(seed, 60)} {'again ' * 400}" for seed in (1, 2)]
     (_, _, words), = word_arrays.text_slices(pa.array(texts))
-    *_, bits, more_bits = line_duplicates.line_fingerprints(words)
-    assert (int(bits[0]) ^ int(bits[1])) & (2**64 - 1)
+    *_, buckets = line_duplicates.line_fingerprints(words)
+    assert (buckets[0] != buckets[1]).any()
     close = [texts[0], texts[0].replace("again again", "again", 3)]
     (_, _, words), = word_arrays.text_slices(pa.array(close))
-    *_, bits, more_bits = line_duplicates.line_fingerprints(words)
-    assert ((int(bits[0]) ^ int(bits[1])) & (2**64 - 1)).bit_count() <= 6
+    *_, buckets = line_duplicates.line_fingerprints(words)
+    assert (buckets[0] == buckets[1]).mean() >= 0.9
+
+
+def test_lines_with_a_few_changed_words_are_found(spark):
+    texts = []
+    for k in range(100):
+        words = prose(k, 10 + k % 3).split()
+        texts.append(" ".join(words))
+        for place in (4, 7)[:1 + k % 2]:
+            words[place] = f"v{k + 100}"
+        texts.append(" ".join(words))
+    rows = line_duplicates.without_repeated_lines(documents(spark, texts)).collect()
+    removed = {r["doc_id"] for r in rows if r["n_removed_lines"]}
+    assert removed <= set(range(1, 200, 2)) and len(removed) >= 97
 
 
 def test_repeated_and_close_lines_stay_once(spark):
