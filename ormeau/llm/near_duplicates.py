@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,8 @@ from ormeau.llm.tables import read_text_table, stored
 from ormeau.llm.word_arrays import Words, mixed, text_slices
 
 SHINGLE_WORDS = 5
-BANDS, BAND_ROWS = 24, 8
+BAND_ROWS = 8
+MAX_MISSED = 0.0005
 CIRCLE = 1 << 20
 OUTLINE_WORDS = 16
 MIN_PERCENT = 85
@@ -53,23 +55,27 @@ def shingle_sets(words: Words) -> list[np.ndarray]:
     return sets
 
 
-@lru_cache(1)
-def _shifted() -> np.ndarray:
-    """Row ``i`` has the second permutation's values at the places from ``i`` on, around the circle."""
+def bands_for(min_percent: int) -> int:
+    """How many bands miss a pair of exactly this similarity with a probability of about MAX_MISSED at most."""
+    return max(1, ceil(log(MAX_MISSED) / log(1 - min(min_percent / 100, 0.99) ** BAND_ROWS)))
+
+
+@lru_cache(2)
+def _shifted(n: int) -> np.ndarray:
+    """Row ``i`` has the second permutation's values at the ``n`` places from ``i`` on, around the circle."""
     places = np.random.default_rng(85).permutation(CIRCLE).astype(np.int32)
-    n = BANDS * BAND_ROWS
     return np.lib.stride_tricks.sliding_window_view(np.concatenate([places, places[:n - 1]]), n)
 
 
-def signature_buckets(shingles: np.ndarray) -> np.ndarray:
+def signature_buckets(shingles: np.ndarray, bands: int) -> np.ndarray:
     """The bucket of each band of a non-empty set's circulant MinHash signature."""
     # The first permutation: multiplying by an odd number permutes the circle.
     places = ((shingles >> np.uint64(40)) * np.uint64(0x9E3779B1) + np.uint64(12345)) & np.uint64(CIRCLE - 1)
-    signature = np.full(BANDS * BAND_ROWS, CIRCLE, np.int32)
+    signature = np.full(bands * BAND_ROWS, CIRCLE, np.int32)
     for k in range(0, len(places), 8192):
-        np.minimum(signature, _shifted()[places[k:k + 8192]].min(0), out=signature)
-    buckets = np.arange(BANDS, dtype=np.uint64)
-    for row in signature.reshape(BANDS, BAND_ROWS).T:
+        np.minimum(signature, _shifted(len(signature))[places[k:k + 8192]].min(0), out=signature)
+    buckets = np.arange(bands, dtype=np.uint64)
+    for row in signature.reshape(bands, BAND_ROWS).T:
         buckets = mixed(buckets + row.astype(np.uint64))
     return buckets
 
@@ -111,7 +117,7 @@ def document_sets(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, "doc_id long, set_id long, shingles array<long>")
 
 
-def document_signatures(documents: DataFrame) -> DataFrame:
+def document_signatures(documents: DataFrame, bands: int) -> DataFrame:
     """doc_id, set_id, n_shingles, buckets and outline of each document's set."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,7 +125,7 @@ def document_signatures(documents: DataFrame) -> DataFrame:
                 sets = shingle_sets(words)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id")[row:to], pa.array(map(_set_id, sets), pa.int64()), pa.array(map(len, sets), pa.int64()),
-                     pa.array([signature_buckets(s).view(np.int64) if len(s) else [] for s in sets], pa.list_(pa.int64())),
+                     pa.array([signature_buckets(s, bands).view(np.int64) if len(s) else [] for s in sets], pa.list_(pa.int64())),
                      pa.array([outline(s).view(np.int64) for s in sets], pa.list_(pa.int64()))],
                     names=["doc_id", "set_id", "n_shingles", "buckets", "outline"])
 
@@ -137,7 +143,7 @@ def near_duplicate_groups(documents: DataFrame, min_percent: int = MIN_PERCENT)
     a doc_id count as one document with several texts.  Rows without a doc_id
     are kept and are no part of any group.
     """
-    described = stored(document_signatures(documents), "signatures")
+    described = stored(document_signatures(documents, bands_for(min_percent)), "signatures")
     usable = described.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = usable.groupBy("set_id").agg(
         F.min("doc_id").alias("first_doc"), F.first("buckets").alias("buckets"),

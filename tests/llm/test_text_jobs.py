@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from ormeau.llm import (
     benchmark_leaks, byte_pairs, licenses, line_duplicates, linked_groups, near_duplicates, page_text, passage_quality,
     quality_rules, range_coder, token_files, transcripts, word_arrays)
@@ -168,6 +169,14 @@ def test_near_duplicates_match_brute_force(spark):
         i: (len(sets[i]), c, c == i) for i, c in enumerate(component)}
 
 
+def test_corpus_keeps_one_of_documents_that_share_four_fifths(spark):
+    words = [f"u{k}" for k in range(200)]
+    changed = [w + "x" if k in (20, 60, 100, 140) else w for k, w in enumerate(words)]
+    docs = documents(spark, [" ".join(words), " ".join(changed), prose(1, 200)])
+    assert {r["doc_id"] for r in corpus_pipeline.near_dedup(spark, docs, "").collect()} == {0, 2}
+    assert near_duplicates.bands_for(80) > near_duplicates.bands_for(85) == 24
+
+
 def test_one_word_said_over_and_over_does_not_make_lines_alike():
     texts = [f"{prose(seed, 60)} {'again ' * 400}" for seed in (1, 2)]
     (_, _, words), = word_arrays.text_slices(pa.array(texts))
