@@ -5,7 +5,8 @@ inside a sentence are replaced by typed placeholders.  Runs of five template
 words of the documents are hash-joined with those of the benchmark.  A
 document has an item if it holds enough of the item's runs and fills its
 slots consistently, so that one value of the item always stands for one value
-of the document.
+of the document.  Both are checked for each occurrence by itself: a document may
+hold an item several times, each time with other values.
 
 Before the join, each document's runs are looked up in a fixed-size map of
 the benchmark's hashes, so only likely matches leave their row.
@@ -89,6 +90,19 @@ def _hash_map(items: DataFrame) -> bytes:
     return bytes(places)
 
 
+def _occurrences() -> Column:
+    """The occurrences that a run may belong to, by how far it is shifted against the item.
+
+    Runs with the same shift form one; so do those whose shifts differ by up
+    to a quarter of the item, as after an added word (two rows of overlapping
+    ranges, so that no border parts them); and so do all of the document, for
+    an item with something longer in between.
+    """
+    reach = F.greatest(F.floor(F.col("n_item_runs") / 4), F.lit(1))
+    starts = (F.col("shift"), F.floor(F.col("shift") / (2 * reach)), F.floor((F.col("shift") + reach) / (2 * reach)), F.lit(0))
+    return F.array(*[F.struct(F.lit(k).alias("kind"), start.cast("long").alias("start")) for k, start in enumerate(starts)])
+
+
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE,
                     min_agreement: float = MIN_AGREEMENT) -> DataFrame:
     """(doc_id, item_id) of every benchmark item that a document contains.
@@ -97,7 +111,8 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, min_share: float
     all its runs, ``slot_agreement`` (the share of slot values that map to one
     value each) and ``verbatim`` (all slots are filled as in the item).  Items
     of fewer than five words have no run and are never found, and neither are
-    rows without an id.
+    rows without an id.  One occurrence that passes is enough; the figures are
+    those of the best one, verbatim ones first.
     """
     items = stored(_run_rows(_runs(benchmark.where("item_id IS NOT NULL"), "item_id"), "item_id", "item"), "benchmark-runs")
     places = F.lit(_hash_map(items))
@@ -111,16 +126,21 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, min_share: float
             lambda i, d: F.when(i["item_templates"].startswith("<"), F.struct(i["item_words"].alias("item"), d.alias("doc")))),
         lambda s: s.isNotNull())
     sizes = items.groupBy("item_id").agg(F.countDistinct("run").alias("n_item_runs"))
-    found = matched.groupBy("doc_id", "item_id").agg(
-        F.countDistinct("run").alias("n_runs"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"))
+    aligned = matched.groupBy("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift")).agg(
+        F.collect_set("run").alias("runs"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"))
+    found = aligned.join(sizes, "item_id").select("*", F.explode(_occurrences()).alias("occurrence")).groupBy(
+        "doc_id", "item_id", "n_item_runs", "occurrence").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("runs")))).cast("long").alias("n_runs"),
+        F.array_distinct(F.flatten(F.collect_list("slots"))).alias("slots"))
     agreement = F.size(F.array_distinct(F.transform("slots", lambda s: s["item"]))) / F.greatest(F.size("slots"), F.lit(1))
-    return (
-        found.join(sizes, "item_id")
-        .select(
+    passed = (
+        found.select(
             "doc_id", "item_id", "n_runs", (F.col("n_runs") / F.col("n_item_runs")).alias("share"),
             F.when(F.size("slots") == 0, F.lit(1.0)).otherwise(agreement).alias("slot_agreement"),
             F.forall("slots", lambda s: s["item"] == s["doc"]).alias("verbatim"))
         .where((F.col("share") >= min_share) & (F.col("slot_agreement") >= min_agreement)))
+    best = passed.groupBy("doc_id", "item_id").agg(F.max(F.struct("verbatim", "share", "slot_agreement", "n_runs")).alias("best"))
+    return best.select("doc_id", "item_id", *[f"best.{c}" for c in ("n_runs", "share", "slot_agreement", "verbatim")])
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -225,6 +225,17 @@ def test_leaks_are_found_with_other_numbers_and_names(spark):
     assert benchmark_leaks.without_leaks(documents(spark, texts), benchmark.limit(0)).count() == len(texts)
 
 
+def test_each_occurrence_of_an_item_is_checked_by_itself(spark):
+    item = ("a train leaves at 60 km every 5 minutes and it meets the other one after 90 km on the old line "
+            "where nobody has waited for anything since the bridge was closed")
+    variants = [item.replace("60", a).replace("5 m", f"{b} m").replace("90", c) for a, b, c in (("70", "6", "80"), ("20", "3", "40"))]
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    texts = [f"{item} {variants[0]}", f"{variants[0]} {prose(1, 300)} {variants[1]}", variants[0].replace("the old", "the very old"),
+             item.replace("and it", f"{prose(2, 40)} and it")]
+    rows = benchmark_leaks.benchmark_leaks(documents(spark, texts), benchmark).collect()
+    assert {(r["doc_id"], r["verbatim"]) for r in rows} == {(0, True), (1, False), (2, False), (3, True)}
+
+
 def test_roles_are_recovered_across_blocks(spark):
     rows = [(1, t, ("user", "assistant")[t % 2] if t % 7 else None, "Why?" if t % 2 == 0 else "Because it is so.\nTruly.") for t in range(60)]
     rows += [(2, 0, None, "User: Hello?\nAssistant: Hi there."), (2, 0, None, "User: Hello?\nAssistant: Hi there."), (None, None, None, None)]
