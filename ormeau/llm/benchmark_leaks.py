@@ -2,7 +2,8 @@
 
 Texts become templates: numbers, units after a number, and capitalised words
 inside a sentence are replaced by typed placeholders.  Runs of five template
-words of the documents are hash-joined with those of the benchmark.  A
+words of the documents are hash-joined with those of the benchmark.  A word
+that opens a sentence may be a name or not, so such runs are joined both ways.  A
 document has an item if it holds enough of the item's runs and fills its
 slots consistently, so that one value of the item always stands for one value
 of the document.  Both are checked for each occurrence by itself: a document may
@@ -32,11 +33,13 @@ watt watts volt volts mph kmh
 """.split())
 
 NAME = "\x01"  # stands before a capitalised word that doesn't open a sentence
+OPENING = NAME * 2  # stands before one that does, and may be a name
 
 
 def _template_words(text: Column) -> Column:
-    """Lower-case words, with ``NAME`` before names."""
+    """Lower-case words, with ``NAME`` before names and ``OPENING`` before other capitalised words."""
     named = F.regexp_replace(text, r"(?<=[\p{Ll}\p{Nd},;:]\s)(?=\p{Lu}\p{Ll})", NAME)
+    named = F.regexp_replace(named, r"(?<![\p{L}\p{M}\p{N}\x01])(?=\p{Lu}\p{Ll})", OPENING)
     plain = F.btrim(F.lower(F.regexp_replace(named, r"[^\p{L}\p{M}\p{N}\x01]+", " ")), F.lit(" "))
     return F.when(plain == "", F.array().cast("array<string>")).otherwise(F.split(plain, " "))
 
@@ -48,7 +51,8 @@ def _is_number(word: Column) -> Column:
 def _template(word: Column, before: Column) -> Column:
     """The placeholder of a name, number or unit, else the word."""
     return (
-        F.when(word.startswith(NAME), F.lit("<name>"))
+        F.when(word.startswith(OPENING), F.ltrim(word, F.lit(NAME)))
+        .when(word.startswith(NAME), F.lit("<name>"))
         .when(_is_number(word), F.lit("<number>"))
         .when(_is_number(before) & word.isin(*UNITS), F.lit("<unit>"))
         .otherwise(word))
@@ -58,28 +62,44 @@ def _runs(texts: DataFrame, id_column: str) -> DataFrame:
     """Each text's words, their templates, and the hash of the run that starts at each word.
 
     Whether a run's first word is a name depends on what stands before the
-    run, so that word counts as written.
+    run, so that word counts as written.  In ``open_templates`` and
+    ``open_runs``, every capitalised word counts as a name, wherever it stands.
     """
     words = texts.select(F.col(id_column).cast("long").alias(id_column), _template_words(text_or_empty()).alias("words"))
     templates = words.select(id_column, "words", F.transform(
         "words", lambda w, i: _template(w, F.coalesce(F.get("words", i - 1), F.lit("")))).alias("templates"))
-    first = F.greatest(F.size("words") - (RUN_WORDS - 1), F.lit(0))
-    return templates.select(id_column, "words", "templates", F.transform(
-        F.slice("words", F.lit(1), first),
-        lambda w, i: F.xxhash64(
-            F.when(_is_number(w), F.lit("<number>")).otherwise(F.ltrim(w, F.lit(NAME))),
-            *[F.get("templates", i + k) for k in range(1, RUN_WORDS)])).alias("runs"))
+    templates = templates.select("*", F.zip_with(
+        "words", "templates", lambda w, t: F.when(w.startswith(NAME), F.lit("<name>")).otherwise(t)).alias("open_templates"))
+    first = F.slice("words", F.lit(1), F.greatest(F.size("words") - (RUN_WORDS - 1), F.lit(0)))
+
+    def hashed(column: str, name: Column | None) -> Column:
+        def run(w: Column, i: Column) -> Column:
+            as_written = F.when(_is_number(w), F.lit("<number>")).otherwise(F.ltrim(w, F.lit(NAME)))
+            start = as_written if name is None else F.when(w.startswith(NAME), name).otherwise(as_written)
+            return F.xxhash64(start, *[F.get(column, i + k) for k in range(1, RUN_WORDS)])
+        return F.transform(first, run)
+
+    return templates.select("*", hashed("templates", None).alias("runs"), hashed("open_templates", F.lit("<name>")).alias("open_runs"))
 
 
 def _run_rows(runs: DataFrame, id_column: str, prefix: str, wanted=None) -> DataFrame:
-    """One row per run that ``wanted`` accepts: its hash, place, words, and which of them fill slots."""
-    found = F.transform("runs", lambda h, i: F.struct(h.alias("run"), i.alias("at")))
-    found = F.filter(found, lambda r: wanted(r["run"])) if wanted else found
-    rows = runs.select(id_column, F.explode(F.transform(found, lambda r: F.struct(
-        r["run"].alias("run"), r["at"].alias("at"),
-        F.slice("words", r["at"] + 1, F.lit(RUN_WORDS)).alias("words"),
-        F.slice("templates", r["at"] + 1, F.lit(RUN_WORDS)).alias("templates")))).alias("r"))
-    return rows.select(id_column, F.col("r.run").alias("run"), *[F.col(f"r.{c}").alias(f"{prefix}_{c}") for c in ("at", "words", "templates")])
+    """One row per run that ``wanted`` accepts: its hash, place, words, and which of them fill slots.
+
+    A run that has another hash with every capitalised word as a name gives a
+    second row, marked ``open``; ``own`` is the first hash in both.
+    """
+    def found(column: str, is_open: bool) -> Column:
+        rows = F.transform(column, lambda h, i: F.struct(h.alias("run"), i.alias("at"), F.lit(is_open).alias("open")))
+        return F.filter(rows, lambda r: wanted(r["run"])) if wanted else rows
+
+    both = F.concat(found("runs", False), F.filter(found("open_runs", True), lambda r: r["run"] != F.get("runs", r["at"])))
+    rows = runs.select(id_column, F.explode(F.transform(both, lambda r: F.struct(
+        r["run"].alias("run"), r["at"].alias("at"), r["open"].alias("open"), F.get("runs", r["at"]).alias("own"),
+        F.transform(F.slice("words", r["at"] + 1, F.lit(RUN_WORDS)), lambda w: F.ltrim(w, F.lit(NAME))).alias("words"),
+        F.when(r["open"], F.slice("open_templates", r["at"] + 1, F.lit(RUN_WORDS)))
+        .otherwise(F.slice("templates", r["at"] + 1, F.lit(RUN_WORDS))).alias("templates")))).alias("r"))
+    return rows.select(id_column, F.col("r.run").alias("run"), *[
+        F.col(f"r.{c}").alias(f"{prefix}_{c}") for c in ("at", "open", "own", "words", "templates")])
 
 
 def _hash_map(items: DataFrame) -> bytes:
@@ -96,11 +116,15 @@ def _occurrences() -> Column:
     Runs with the same shift form one; so do those whose shifts differ by up
     to a quarter of the item, as after an added word (two rows of overlapping
     ranges, so that no border parts them); and so do all of the document, for
-    an item with something longer in between.
+    an item with something longer in between.  Each is looked at without
+    and with the runs that take every capitalised word as a name.
     """
     reach = F.greatest(F.floor(F.col("n_item_runs") / 4), F.lit(1))
     starts = (F.col("shift"), F.floor(F.col("shift") / (2 * reach)), F.floor((F.col("shift") + reach) / (2 * reach)), F.lit(0))
-    return F.array(*[F.struct(F.lit(k).alias("kind"), start.cast("long").alias("start")) for k, start in enumerate(starts)])
+    strict, every = [F.array(*[
+        F.struct(F.lit(is_open).alias("open"), F.lit(k).alias("kind"), start.cast("long").alias("start")) for k, start in enumerate(starts)])
+        for is_open in (False, True)]
+    return F.when(F.col("open"), every).otherwise(F.concat(strict, every))
 
 
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE,
@@ -125,9 +149,10 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, min_share: float
             F.arrays_zip("item_words", "item_templates"), "doc_words",
             lambda i, d: F.when(i["item_templates"].startswith("<"), F.struct(i["item_words"].alias("item"), d.alias("doc")))),
         lambda s: s.isNotNull())
-    sizes = items.groupBy("item_id").agg(F.countDistinct("run").alias("n_item_runs"))
-    aligned = matched.groupBy("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift")).agg(
-        F.collect_set("run").alias("runs"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"))
+    sizes = items.groupBy("item_id").agg(F.countDistinct("item_own").alias("n_item_runs"))
+    aligned = matched.groupBy("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift"),
+                              (F.col("doc_open") | F.col("item_open")).alias("open")).agg(
+        F.collect_set("item_own").alias("runs"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"))
     found = aligned.join(sizes, "item_id").select("*", F.explode(_occurrences()).alias("occurrence")).groupBy(
         "doc_id", "item_id", "n_item_runs", "occurrence").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("runs")))).cast("long").alias("n_runs"),

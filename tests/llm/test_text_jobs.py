@@ -236,6 +236,15 @@ def test_each_occurrence_of_an_item_is_checked_by_itself(spark):
     assert {(r["doc_id"], r["verbatim"]) for r in rows} == {(0, True), (1, False), (2, False), (3, True)}
 
 
+def test_leaks_are_found_with_other_names_that_open_sentences(spark):
+    item = ("Tom has 5 apples. Tom buys 3 more apples at the market. Then he gives 2 apples to his sister. "
+            "How many apples does Tom have now?")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    texts = [item.replace("Tom", "Ann"), "Well, " + item, prose(1, 100)]
+    rows = benchmark_leaks.benchmark_leaks(documents(spark, texts), benchmark).collect()
+    assert {(r["doc_id"], r["share"], r["verbatim"]) for r in rows} == {(0, 1.0, False), (1, 1.0, True)}
+
+
 def test_roles_are_recovered_across_blocks(spark):
     rows = [(1, t, ("user", "assistant")[t % 2] if t % 7 else None, "Why?" if t % 2 == 0 else "Because it is so.\nTruly.") for t in range(60)]
     rows += [(2, 0, None, "User: Hello?\nAssistant: Hi there."), (2, 0, None, "User: Hello?\nAssistant: Hi there."), (None, None, None, None)]
