@@ -48,6 +48,8 @@ copyright disqus footer gdpr header masthead menu modal nav navbar navigation ne
 promoted promotion related respond share sharing sidebar skip social sponsor sponsored subscribe subscription toolbar widget
 """.split())
 ARTICLE_TAGS = frozenset(("article", "main"))
+# Class and id words of these say what else the page has ("has-sidebar", "comments-open").
+WHOLE_TAGS = ARTICLE_TAGS | {"html", "body"}
 
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"<]*+\"|'[^'<]*+'|[\"'])*+)>|<[!?][^>]*>", re.DOTALL)
 ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.IGNORECASE)
@@ -86,7 +88,7 @@ def _marks_boilerplate(tag: str, attributes: str) -> tuple[bool, bool]:
                 hidden = hidden or "display:none" in value.replace(" ", "").lower()
             elif name == "role":
                 boilerplate = boilerplate or value.lower() in BOILERPLATE_ROLES
-            elif name in ("class", "id"):
+            elif name in ("class", "id") and tag not in WHOLE_TAGS:
                 boilerplate = boilerplate or any(part.lower() in BOILERPLATE_NAMES for part in NAME_PARTS.findall(value))
     return hidden, boilerplate
 
@@ -141,7 +143,8 @@ def page_blocks(html: str) -> list[Block]:
             stack.append((tag, hidden, boilerplate, article))
             now_hidden, now_boilerplate = _marks_boilerplate(tag, match[3] or "")
             hidden = hidden or now_hidden
-            boilerplate = boilerplate or now_boilerplate and not (tag == "header" and article)
+            # The main element never belongs to boilerplate, whatever a wrapper around it is called.
+            boilerplate = boilerplate and tag != "main" or now_boilerplate and not (tag == "header" and article)
             if tag in ARTICLE_TAGS and not boilerplate:
                 articles += 1
                 article = articles
