@@ -24,14 +24,15 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 # Words around which rules are tried, and how many words to each side.
-ANCHORS = ("license", "licence", "licenses", "licences", "licensed", "cc", "gpl", "lgpl", "agpl", "spdx")
+ANCHORS = ("license", "licence", "licenses", "licences", "licensed", "cc", "gpl", "lgpl", "agpl", "spdx",
+           "cc0", "apache", "mpl", "bsd", "unlicense", "hereby", "redistribution", "unencumbered", "altered")
 REACH = 14
 
 
 @dataclass(frozen=True)
 class Rule:
     """``pattern`` matches lower-case words with "@" before the anchor word;
-    ``keyword`` is a word without which the rule can't match."""
+    ``keyword`` has words, separated by spaces, of which every match has one."""
 
     label: str
     keyword: str
@@ -46,9 +47,12 @@ PHRASES = (
     Rule("cc-by-nc", "nc", "@cc by nc", 100),
 )
 
+CC_BY = "(?:creative commons|cc) attribution"
+CC_VERSION = "(?: [0-9] [0-9])?(?: international| unported| generic)?"
+
 # label, keyword, the name as it is written before "license", its SPDX identifier as words
 NAMED_LICENSES = (
-    ("mit", "mit", "mit|expat", "mit"),
+    ("mit", "mit expat", "mit|expat", "mit"),
     ("mit-0", "attribution", "mit no attribution", "mit 0"),
     ("apache-1.1", "apache", "apache(?: software)?(?= @licen[cs]e (?:version )?1 1)", "apache 1 1"),
     ("apache-2", "apache", "apache(?: software)?", "apache 2 0"),
@@ -94,26 +98,35 @@ NAMED_LICENSES = (
     ("gpl-2", "general", "(?:gnu )?general public(?= @licen[cs]e (?:version |v)?2)", "gpl 2 0"),
     ("gpl-3", "general", "(?:gnu )?general public(?= @licen[cs]e (?:version |v)?3)", "gpl 3 0"),
     ("gpl", "general", "(?:gnu )?general public", "gpl"),
-    ("cc0", "zero", "(?:creative commons|cc) zero", "cc0 1 0"),
-    ("cc-by", "attribution", "(?:creative commons|cc) attribution", "cc by 4 0"),
-    ("cc-by-sa", "sharealike", "(?:creative commons|cc) attribution sharealike", "cc by sa 4 0"),
-    ("cc-by-nc", "noncommercial", "(?:creative commons|cc) attribution non ?commercial", "cc by nc 4 0"),
-    ("cc-by-nd", "noderivatives", "(?:creative commons|cc) attribution no ?deriv(?:ative)?s", "cc by nd 4 0"),
-    ("cc-by-nc-sa", "sharealike", "(?:creative commons|cc) attribution non ?commercial sharealike", "cc by nc sa 4 0"),
-    ("cc-by-nc-nd", "noncommercial", "(?:creative commons|cc) attribution non ?commercial no ?deriv(?:ative)?s", "cc by nc nd 4 0"),
+    ("cc0", "zero cc0", "(?:(?:creative commons|cc) zero|cc0)(?: 1 0)?(?: universal)?", "cc0 1 0"),
+    ("cc-by", "attribution", f"{CC_BY}{CC_VERSION}", "cc by 4 0"),
+    ("cc-by-sa", "sharealike share", f"{CC_BY} share ?alike{CC_VERSION}", "cc by sa 4 0"),
+    ("cc-by-nc", "noncommercial non", f"{CC_BY} non ?commercial{CC_VERSION}", "cc by nc 4 0"),
+    ("cc-by-nd", "noderivatives noderivs no", f"{CC_BY} no ?deriv(?:ative)?s{CC_VERSION}", "cc by nd 4 0"),
+    ("cc-by-nc-sa", "sharealike share", f"{CC_BY} non ?commercial share ?alike{CC_VERSION}", "cc by nc sa 4 0"),
+    ("cc-by-nc-nd", "noncommercial non", f"{CC_BY} non ?commercial no ?deriv(?:ative)?s{CC_VERSION}", "cc by nc nd 4 0"),
 )
 
 # How a notice goes on around a licence name: keyword (None: the licence's own), pattern, priority.
 NOTICE_FORMS = (
-    (None, "(?:licensed|released|distributed|published|available|provided|used) (?:only )?under (?:the )?(?:terms of )?(?:the )?(?:{name}) @licen[cs]e", 90),
+    (None, "(?:licensed|released|distributed|published|available|provided|used) (?:only )?under (?:the )?(?:terms of )?(?:an? |the )?(?:{name}) @licen[cs]e", 90),
     (None, "(?:subject to|covered by|governed by|see) (?:the )?(?:terms of )?(?:the )?(?:{name}) @licen[cs]e", 80),
     (None, "(?:{name}) @licen[cs]e(?: (?:version |v)?[0-9]+(?: [0-9]+)?)?(?: or (?:any )?later(?: version)?)?", 70),
     (None, "@licen[cs]e (?:name |type |is )?(?:the )?(?:{name})", 50),
+    (None, "@licensed under (?:the )?(?:terms of )?(?:an? |the )?(?:{name})(?: (?:version |v)?[0-9]+(?: [0-9]+)?)?", 60),
     ("spdx", "@spdx license identifier {spdx}", 95),
 )
 
 SHORT_NAMES = (
     Rule("cc-by-nc-sa", "sa", "@cc by nc sa(?: [0-9] [0-9])?", 85),
+    Rule("cc0", "cc0", "@cc0(?: 1 0)?(?: universal)?", 75),
+    Rule("apache-2", "2", "@apache (?:version |v)?2(?: 0)?", 75),
+    Rule("mpl-2", "mpl", "@mpl (?:version |v)?2(?: 0)?", 75),
+    Rule("mpl-1.1", "mpl", "@mpl (?:version |v)?1 1", 75),
+    Rule("bsd-2-clause", "2", "@bsd 2 clause|2 clause @bsd", 75),
+    Rule("bsd-3-clause", "3", "@bsd 3 clause|3 clause @bsd", 75),
+    Rule("bsd-4-clause", "4", "@bsd 4 clause|4 clause @bsd", 75),
+    Rule("unlicense", "unlicense", "the @unlicense", 70),
     Rule("cc-by-nc-nd", "nd", "@cc by nc nd(?: [0-9] [0-9])?", 85),
     Rule("cc-by-nc", "nc", "@cc by nc(?: [0-9] [0-9])?", 80),
     Rule("cc-by-sa", "sa", "@cc by sa(?: [0-9] [0-9])?", 80),
@@ -127,9 +140,20 @@ SHORT_NAMES = (
 )
 
 
+# Sentences of the licences' own texts, which often stand without the licence's name.
+BODY_TEXTS = (
+    Rule("mit", "granted", "permission is @hereby granted free of charge to any person obtaining a copy", 90),
+    Rule("boost-1", "granted", "permission is @hereby granted free of charge to any person or organization obtaining", 90),
+    Rule("isc", "fee", "for any purpose with or without fee is @hereby granted", 90),
+    Rule("bsd", "binary", "@redistribution and use in source and binary forms with or without modification", 90),
+    Rule("unlicense", "public", "this is free and @unencumbered software released into the public domain", 90),
+    Rule("zlib", "source", "@altered source versions must be plainly marked as such", 90),
+)
+
+
 def signature_rules() -> list[Rule]:
     """Every rule, in order: the fixed phrases, then each notice form of each licence."""
-    rules = [*PHRASES, *SHORT_NAMES]
+    rules = [*PHRASES, *SHORT_NAMES, *BODY_TEXTS]
     for label, keyword, name, spdx in NAMED_LICENSES:
         for form_keyword, form, priority in NOTICE_FORMS:
             pattern = form.format(name=name, spdx=spdx)
@@ -140,9 +164,9 @@ def signature_rules() -> list[Rule]:
 def _rules_column(rules: list[Rule]) -> Column:
     return F.array(*[
         F.struct(
-            F.lit(n).alias("rule"), F.lit(r.label).alias("label"), F.lit(r.keyword).alias("keyword"),
+            F.lit(n).alias("rule"), F.lit(r.label).alias("label"), F.lit(keyword).alias("keyword"),
             F.lit(rf"(?<![^ ])(?:{r.pattern})(?![^ ])").alias("pattern"), F.lit(r.priority).alias("priority"))
-        for n, r in enumerate(rules)
+        for n, r in enumerate(rules) for keyword in r.keyword.split()
     ])
 
 

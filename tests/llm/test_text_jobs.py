@@ -47,6 +47,44 @@ def test_licences_are_found_at_every_place_and_overlaps_resolved(spark):
     assert rows[0]["n_words"] == 0 and rows[0]["first_word"] is None and rows[0]["score"] == 0
 
 
+NOTICES = """
+mit: Expat License
+mit: Permission is hereby granted, free of charge, to any person obtaining a copy of this software
+boost-1: Permission is hereby granted, free of charge, to any person or organization obtaining a copy
+isc: Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted
+bsd: Redistribution and use in source and binary forms, with or without modification, are permitted
+unlicense: This is free and unencumbered software released into the public domain.
+unlicense: dedicated under the Unlicense
+zlib: Altered source versions must be plainly marked as such
+apache-2: Apache 2.0
+apache-2: licensed under Apache 2.0
+mpl-2: MPL 2.0
+mpl-1.1: MPL 1.1
+bsd-2-clause: BSD 2-Clause
+bsd-3-clause: the 3-clause BSD
+bsd-4-clause: BSD-4-Clause
+cc0: CC0 1.0
+cc0: CC0 1.0 Universal License
+cc-by: licensed under a Creative Commons Attribution 4.0 International License
+cc-by-sa: licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License
+cc-by-sa: Creative Commons Attribution-Share Alike License
+cc-by-nc: Attribution: Creative Commons Attribution Non-Commercial License
+cc-by-nd: licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License
+cc-by-nc-sa: licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License
+cc-by-nc-nd: licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License
+lgpl-2.1: GNU Lesser General Public License, version 2.1
+agpl-3: GNU Affero General Public License
+epl-2: Eclipse Public License 2.0
+ofl: SIL Open Font License
+""".strip().split("\n")
+
+
+def test_common_notices_and_licence_texts_are_found(spark):
+    labels, texts = zip(*[line.split(": ", 1) for line in NOTICES])
+    rows = licenses.license_summary(licenses.scan_licenses(documents(spark, texts))).collect()
+    assert [(texts[r["doc_id"]], r["labels"]) for r in sorted(rows, key=lambda r: r["doc_id"])] == list(zip(texts, labels))
+
+
 def test_document_statistics_match_plain_counting(spark):
     texts = ODD_TEXTS + [prose(k, 80, 12) + "\n#a &&\n#a &&\n" for k in range(10)]
     rows = {r["doc_id"]: r for r in quality_rules.judge_documents(documents(spark, texts), []).collect()}
