@@ -2,6 +2,7 @@
 
 from ormeau.operators.ranking import top_k, top_n_per_group, group_leaders, first_by, extreme_record, leader_labels
 from ormeau.operators.collections import sorted_values, sorted_values_ignore_case, value_catalog
+from ormeau.operators.components import connected_components
 from ormeau.operators.duplicates import exact_duplicates
 from ormeau.operators.versions import latest_versions
 from ormeau.operators.lookup import attach_once, with_total
@@ -16,6 +17,7 @@ __all__ = [
     "value_catalog",
     "sorted_values",
     "sorted_values_ignore_case",
+    "connected_components",
     "exact_duplicates",
     "latest_versions",
     "attach_once",

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,50 @@ def shared_work_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+_scopes: list[list[str]] = []
+
+
+def new_work_folder(spark: SparkSession, purpose: str) -> str:
+    """A folder name nobody has used yet, under the shared work folder."""
+    path = f"{shared_work_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
+    if _scopes:
+        _scopes[-1].append(path)
+    return path
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the shared work folder and read back.
+
+    Later steps then start from files that any executor can read, so a lost
+    executor costs only the tasks it was running.
+    """
+    spark = df.sparkSession
+    path = new_work_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def stored_alone(make: Callable[[], DataFrame], spark: SparkSession, purpose: str) -> DataFrame:
+    """``make()``, stored, after which the folders that ``make`` stored on its way are deleted.
+
+    Tables that ``make`` built for others to read must come from outside it.
+    """
+    _scopes.append([])
+    try:
+        made = make()
+        own = new_work_folder(spark, purpose)
+        made.write.parquet(own)
+    finally:
+        folders = _scopes.pop()
+    folders.remove(own)
+    for folder in folders:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    if _scopes:
+        _scopes[-1].append(own)
+    return spark.read.schema(made.schema).parquet(own)
+
+
 def _as_text(df: DataFrame, sep: str = "\t") -> DataFrame:
     return df.select(F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns]).alias("value"))
 
