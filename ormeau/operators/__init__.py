@@ -5,7 +5,7 @@ from ormeau.operators.collections import sorted_values, sorted_values_ignore_cas
 from ormeau.operators.components import connected_components
 from ormeau.operators.duplicates import exact_duplicates
 from ormeau.operators.versions import latest_versions
-from ormeau.operators.lookup import attach_once, with_total
+from ormeau.operators.lookup import attach_once, attach_spread, with_total
 
 __all__ = [
     "top_k",
@@ -21,5 +21,6 @@ __all__ = [
     "exact_duplicates",
     "latest_versions",
     "attach_once",
+    "attach_spread",
     "with_total",
 ]

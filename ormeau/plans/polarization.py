@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ormeau.operators.lookup import attach_spread
 from ormeau.operators.ranking import top_k, top_n_per_group
 from ormeau.plans import duckdb_sql
 from ormeau.plans.ratings import current_ratings, genre_membership, rating_residuals
@@ -92,13 +93,17 @@ def film_statistics_from_cells(cells: DataFrame) -> DataFrame:
 def film_statistics(ratings: DataFrame) -> DataFrame:
     """Residual statistics of every rated film, before eligibility.
 
-    Residuals come from :func:`rating_residuals`: per-user means (a partial
-    aggregate) joined back by user, broadcast when adaptive execution
-    measures them small and otherwise a sort-merge join whose hot-user
-    partitions are split.  The per-film statistics are partial aggregates,
-    so only per-film partial results are shuffled after the join.
+    The per-film statistics are partial aggregates, so only per-film partial
+    results are shuffled after :func:`rating_residuals` has joined the means.
     """
-    resid = rating_residuals(ratings).where(F.col("movie_id").isNotNull())
+    return _statistics(film_residuals(ratings)).select(*SCORE_COLUMNS)
+
+
+def film_residuals(ratings: DataFrame) -> DataFrame:
+    return rating_residuals(ratings).where(F.col("movie_id").isNotNull())
+
+
+def _statistics(resid: DataFrame) -> DataFrame:
     stats = resid.groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.stddev_samp("resid").alias("resid_std"),
@@ -106,11 +111,11 @@ def film_statistics(ratings: DataFrame) -> DataFrame:
         F.avg("resid").alias("mean_resid"),
         F.min("resid").alias("min_resid"),
         F.max("resid").alias("max_resid"),
+        F.count("resid").alias("n_resid"),
+        F.count_if(F.col("resid") > 0).alias("n_pos"),
     )
     balance = F.lit(1.0) - F.lit(2.0) * F.abs(F.col("prop_pos") - F.lit(0.5))
-    return stats.withColumn("balance", balance).withColumn(
-        "controversy", F.col("resid_std") * F.col("balance")
-    ).select(*SCORE_COLUMNS)
+    return stats.withColumn("balance", balance).withColumn("controversy", F.col("resid_std") * F.col("balance"))
 
 
 def eligible(min_n: int | Column, t: float | Column) -> Column:
@@ -128,6 +133,27 @@ def polarization_scores(ratings: DataFrame, min_n: int = 30, t: float = 0.75) ->
     return film_statistics(ratings).where(eligible(min_n, t))
 
 
+def polarization_confidence(ratings: DataFrame, min_n: int = 30, t: float = 0.75) -> DataFrame:
+    """The standard error of each eligible film's controversy: movie_id, n, controversy, std_error.
+
+    It is the jackknife's: each of the film's rows is left out in turn.  What the
+    score would be without a row follows from the film's sums and that row
+    alone, so no score is computed anew.  ``std_error`` is NULL if a score without some row is.
+    """
+    rows = film_residuals(ratings).select("user_id", "movie_id", "resid")
+    films = _statistics(rows).where(eligible(min_n, t)).select("movie_id", "n", "controversy", "resid_std", "mean_resid", "n_resid", "n_pos")
+    rated = F.col("resid").isNotNull().cast("int")
+    left = F.col("n_resid") - rated
+    off = F.coalesce(F.col("resid") - F.col("mean_resid"), F.lit(0.0))
+    squares = F.col("resid_std") * F.col("resid_std") * (F.col("n_resid") - 1) - off * off * F.col("n_resid") / (F.col("n_resid") - 1)
+    std = F.when(left >= 2, F.sqrt(F.greatest(squares, F.lit(0.0)) / F.nullif(left - 1, F.lit(0))))
+    positive = (F.col("n_pos") - F.coalesce((F.col("resid") > 0).cast("int"), F.lit(0))) / (F.col("n") - 1)
+    without = std * (1 - 2 * F.abs(positive - 0.5))
+    return attach_spread(rows, films, "movie_id", "user_id", "n").withColumn("without", without).groupBy("movie_id").agg(
+        F.first("n").alias("n"), F.first("controversy").alias("controversy"),
+        F.when(F.count("without") == F.count("*"), F.sqrt((F.count("*") - 1) * F.var_pop("without"))).alias("std_error"))
+
+
 def top_polarizing(scores: DataFrame, movies: DataFrame, k: int = 25) -> DataFrame:
     """The ``k`` most polarizing films with title and raw genres, by rank.
 
@@ -229,6 +255,10 @@ def polarization_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return polarization_scores(read_table(spark, data_dir, "ratings"))
 
 
+def polarization_confidence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return polarization_confidence(read_table(spark, data_dir, "ratings"))
+
+
 def top_polarizing_movies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = polarization_scores(read_table(spark, data_dir, "ratings"))
     return top_polarizing(scores, read_table(spark, data_dir, "movies"))
@@ -261,6 +291,16 @@ def polarization_on_current_ratings_job(spark: SparkSession, data_dir: str) -> D
 # and ``movies``.
 POLARIZATION_SCORES_SQL = f"SELECT * FROM {duckdb_sql.scores()}"
 
+# Every row is left out in turn and the score computed from the others.
+POLARIZATION_CONFIDENCE_SQL = f"""WITH r AS (SELECT movie_id, resid, row_number() OVER () AS id FROM {duckdb_sql.residuals()}),
+c AS (SELECT a.movie_id, a.id,
+        stddev_samp(b.resid) * (1 - 2 * abs(avg(CASE WHEN b.resid > 0 THEN 1.0 ELSE 0.0 END) - 0.5)) AS without
+      FROM r a JOIN r b ON a.movie_id = b.movie_id AND a.id <> b.id
+      WHERE a.movie_id IN (SELECT movie_id FROM {duckdb_sql.scores()}) GROUP BY a.movie_id, a.id)
+SELECT s.movie_id, s.n, s.controversy, e.std_error FROM {duckdb_sql.scores()} s JOIN (
+  SELECT movie_id, CASE WHEN count(without) = count(*) THEN sqrt((count(*) - 1) * var_pop(without)) END AS std_error
+  FROM c GROUP BY movie_id) e USING (movie_id)"""
+
 TOP_POLARIZING_MOVIES_SQL = f"""SELECT rk::INTEGER AS rk, s.movie_id, c.title, n, resid_std, prop_pos, balance,
   controversy, mean_resid, min_resid, max_resid, c.genres
 FROM (SELECT *, row_number() OVER (ORDER BY controversy DESC, resid_std DESC, n DESC, movie_id) AS rk

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ormeau.operators.duplicates import exact_duplicates
-from ormeau.operators.lookup import attach_once, with_total
+from ormeau.operators.lookup import attach_once, attach_spread, with_total
 from ormeau.operators.ranking import top_k
 from ormeau.operators.versions import latest_versions
 from ormeau.plans import duckdb_sql
@@ -92,18 +92,12 @@ def user_rating_means(ratings: DataFrame) -> DataFrame:
     )
 
 
-def rating_residuals(ratings: DataFrame, spread: int = 32) -> DataFrame:
-    """Each rating with a known user minus that user's mean rating.
-
-    One rater may hold a large share of all rows.  When the means are too many
-    to broadcast, every rater's rows are therefore joined in ``spread`` parts,
-    dealt by film, with the mean repeated for each part.
-    """
+def rating_residuals(ratings: DataFrame) -> DataFrame:
+    """Each rating with a known user minus that user's mean rating."""
     rated = ratings.where(F.col("user_id").isNotNull())
-    means = rated.groupBy("user_id").agg(F.avg("rating").alias("user_mean"))
-    means = means.select("user_id", "user_mean", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("_part"))
-    dealt = rated.withColumn("_part", F.pmod(F.hash("movie_id"), F.lit(spread)))
-    return dealt.join(means, ["user_id", "_part"]).drop("_part").withColumn("resid", F.col("rating") - F.col("user_mean"))
+    means = rated.groupBy("user_id").agg(F.avg("rating").alias("user_mean"), F.count("*").alias("_n"))
+    joined = attach_spread(rated, means, "user_id", "movie_id", "_n").drop("_n")
+    return joined.withColumn("resid", F.col("rating") - F.col("user_mean"))
 
 
 def movie_rating_summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -236,6 +230,23 @@ def upsert_current_ratings(spark: SparkSession, updates: DataFrame, table_dir: s
     return spark.read.parquet(current_path).drop("bucket")
 
 
+def duplicate_film_candidates(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Films whose titles have the same words, in any order, under several ids.
+
+    Each such film has its own number of rating rows in ``n_rows``; ``keep_movie_id``
+    is the smallest id among the film and its matches, and ``n_films`` how many they are.
+    """
+    # One letter at a time: a capital sigma is lowered the same way at the end of a word as elsewhere.
+    lowered = F.lower(F.translate("title", "\u03a3\u0130", "\u03c3i"))
+    words = F.array_sort(F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{Nd}]+"), 0))
+    films = movies.select("movie_id", "title", F.array_join(words, " ").alias("words")).where("words != ''").distinct()
+    groups = films.groupBy("words").agg(F.min("movie_id").alias("keep_movie_id"), F.count("*").alias("n_films")).where("n_films > 1")
+    matched = films.join(groups, "words")
+    counts = ratings.where("movie_id IS NOT NULL").groupBy("movie_id").agg(F.count("*").alias("n_rows"))
+    return matched.join(counts, "movie_id", "left").select(
+        "movie_id", "title", "keep_movie_id", "n_films", F.coalesce("n_rows", F.lit(0)).alias("n_rows"))
+
+
 def orphan_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Films rated but absent from the catalog, with row count and first rating
     time.  Ratings are aggregated per film before the anti-join."""
@@ -399,6 +410,10 @@ def orphan_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphan_ratings(_ratings(spark, data_dir), _movies(spark, data_dir))
 
 
+def duplicate_film_candidates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return duplicate_film_candidates(_movies(spark, data_dir), _ratings(spark, data_dir))
+
+
 def unrated_movies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return unrated_movies(_ratings(spark, data_dir), _movies(spark, data_dir))
 
@@ -478,6 +493,13 @@ CURRENT_RATINGS_SQL = f"SELECT user_id, movie_id, rating, rated_at, ingested_at,
 ORPHAN_RATINGS_SQL = """SELECT movie_id, count(*) AS n_rows, min(rated_at) AS first_rated_at FROM ratings
 WHERE movie_id IS NOT NULL AND movie_id NOT IN (SELECT movie_id FROM movies) GROUP BY movie_id"""
 
+DUPLICATE_FILM_CANDIDATES_SQL = """WITH w AS (
+  SELECT movie_id, title, list_sort(regexp_extract_all(lower(title), '[\\pL\\p{Nd}]+')) AS words
+  FROM (SELECT DISTINCT movie_id, title FROM movies)),
+g AS (SELECT words, min(movie_id) AS keep_movie_id, count(*) AS n_films FROM w WHERE len(words) > 0 GROUP BY words HAVING count(*) > 1)
+SELECT movie_id, title, keep_movie_id, n_films, (SELECT count(*) FROM ratings r WHERE r.movie_id = w.movie_id) AS n_rows
+FROM w JOIN g USING (words)"""
+
 UNRATED_MOVIES_SQL = """SELECT DISTINCT movie_id, title FROM movies
 WHERE movie_id NOT IN (SELECT movie_id FROM ratings WHERE movie_id IS NOT NULL)"""
 

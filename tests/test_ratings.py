@@ -144,3 +144,29 @@ def test_most_rated_breaks_ties_by_film_and_keeps_missing_titles(spark, movies):
     rows = [(u, m, 3.0, T0, T0) for u, m in [(1, 30), (2, 30), (1, 10), (2, 10), (3, 20), (None, 20), (1, None)]]
     got = ratings.most_rated_movies(spark.createDataFrame(rows, SCHEMA), movies, k=3).collect()
     assert [(r.rk, r.movie_id, r.title, r.n_rows) for r in got] == [(1, 10, "A", 2), (2, 20, "B", 2), (3, 30, None, 2)]
+
+
+def test_titles_match_by_their_words_and_counts(spark):
+    titles = ["The Élan (1999)", "élan, THE 1999 ", "Elan, The (1999)", "New York, New York", "New York", "york new! new york", "...", "?!",
+              "ΣΟΦΟΣ", "σοφοσ", "İ", "i"]
+    movies = spark.createDataFrame([(i, t, None) for i, t in enumerate(titles)] * 2, "movie_id bigint, title string, genres string")
+    rated = spark.createDataFrame([(1, 1, None, T0, T0), (1, 1, None, T0, T0), (None, 5, 3.0, T0, T0)], SCHEMA)
+    got = sorted(tuple(r) for r in ratings.duplicate_film_candidates(movies, rated).collect())
+    assert [(i, keep, n, rows) for i, _, keep, n, rows in got] == [
+        (0, 0, 2, 0), (1, 0, 2, 2), (3, 3, 2, 0), (5, 3, 2, 1), (8, 8, 2, 0), (9, 8, 2, 0), (10, 10, 2, 0), (11, 10, 2, 0)]
+
+
+def test_confidence_is_unknown_where_a_score_without_one_row_is(spark):
+    rows = [(1, 10, 5.0, T0, T0), (1, 11, 1.0, T0, T0), (2, 10, 1.0, T0, T0), (2, 11, 5.0, T0, T0), (2, 10, None, T0, T0)]
+    got = {r.movie_id: r.std_error for r in polarization.polarization_confidence(spark.createDataFrame(rows, SCHEMA), min_n=2).collect()}
+    assert got == {10: None, 11: None}
+
+
+def test_a_heavy_key_meets_its_lookup_row_in_parts(spark):
+    from ormeau.operators import attach_spread
+
+    rows = spark.range(10_000).selectExpr("if(id % 3 = 0, 1, id) AS k", "id AS other")
+    lookup = rows.groupBy("k").count()
+    joined = attach_spread(rows, lookup, "k", "other", "count")
+    assert joined.count() == 10_000 and joined.columns == ["k", "other", "count"]
+    assert joined.where("k = 1").select("count").distinct().count() == 1
