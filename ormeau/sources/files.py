@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ormeau.functions.strings import split_fields
@@ -112,37 +116,72 @@ def scan_delimited(lines: DataFrame, line_col: str = "line", sep: str = ";") ->
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\\N"}
 
 
+SECONDS_RANGE = (-62_135_596_800, 253_402_300_799)  # the years 1 to 9999 in seconds since 1970
+
 # Other names under which a column may stand in a header.
 CSV_NAMES = {"userId": "user_id", "movieId": "movie_id", "timestamp": "rated_at"}
 
 
-def _scan_headed_csv(spark: SparkSession, path: str, schema: str, defaults: dict[str, str]) -> DataFrame:
-    """Read CSV by the names in its header, in any order.
+def file_headers(spark: SparkSession, path: str) -> dict[str, tuple[str, ...]]:
+    """The fields of the first line of each file under ``path``; empty files are left out.
+
+    Only first lines are read, a few files at a time, wherever Spark can read files.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+
+    def first_line(uri: str) -> tuple[str, str | None]:
+        file = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+        opened, codec = file.getFileSystem(conf).open(file), codecs.getCodec(file)
+        try:
+            data = codec.createInputStream(opened) if codec else opened
+            return file.toString(), jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(data, "UTF-8")).readLine()
+        finally:
+            opened.close()
+
+    with ThreadPoolExecutor(16) as pool:
+        lines = dict(pool.map(first_line, spark.read.text(path).inputFiles()))
+    return {file: tuple(next(csv.reader([line.lstrip("\ufeff")]))) for file, line in lines.items() if line}
+
+
+def _scan_headed_csv(spark: SparkSession, path: str, schema: str, optional: dict[str, str | None]) -> DataFrame:
+    """Read CSV files, each by the names in its own header, in any order.
 
     Unknown or repeated names raise ``ValueError``, and so do missing ones unless
-    ``defaults`` names a column to take instead.  A time may also be given in
+    they are ``optional``; those take the values of another column, or NULL.  A time may also be given in
     seconds since 1970.  A value that is not of its column's type becomes NULL.
     """
-    raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
-    names = [CSV_NAMES.get(c.strip(), c.strip()) for c in raw.columns]
     kinds = dict(field.split(" ") for field in schema.split(", "))
-    missing = [c for c in kinds if c not in names and defaults.get(c) not in names]
-    if missing or len(set(names)) < len(names) or not set(names) <= set(kinds):
-        raise ValueError(f"{path}: header {raw.columns} does not name {list(kinds)}")
-    raw = raw.toDF(*names)
-
-    def value(name: str):
-        text = F.col(name if name in names else defaults[name])
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file, header in file_headers(spark, path).items():
+        names = tuple(CSV_NAMES.get(c.strip(), c.strip()) for c in header)
+        if set(kinds) - set(names) - set(optional) or len(set(names)) < len(names) or not set(names) <= set(kinds):
+            raise ValueError(f"{file}: header {list(header)} does not name {[c for c in kinds if c not in optional]}")
+        by_header.setdefault(names, []).append(file)
+
+    def value(name: str, names: tuple[str, ...]) -> Column:
+        source = name if name in names else optional[name]
+        text = F.col(source) if source in names else F.lit(None).cast("string")
         if kinds[name] != "timestamp_ntz":
-            return text.try_cast(kinds[name])
-        return F.coalesce(F.timestamp_seconds(text.try_cast("bigint")).cast("timestamp_ntz"), text.try_cast("timestamp_ntz"))
+            return text.try_cast(kinds[name]).alias(name)
+        # Counted from a time without zone, so that the session's zone plays no part.
+        seconds = text.try_cast("bigint")
+        known = F.when(seconds.between(*SECONDS_RANGE), seconds)
+        counted = F.timestamp_add("SECOND", known, F.lit("1970-01-01").cast("timestamp_ntz"))
+        return F.coalesce(counted, text.try_cast("timestamp_ntz")).alias(name)
 
-    return raw.select(*[value(c).alias(c) for c in kinds])
+    parts = [
+        spark.read.options(**CSV_READ_OPTIONS).csv(files).toDF(*names).select(*[value(c, names) for c in kinds])
+        for names, files in by_header.items()]
+    return reduce(DataFrame.unionAll, parts) if parts else spark.createDataFrame([], schema)
 
 
 def scan_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read headed ratings CSV files; without an ingestion time, the rating time stands for it."""
-    return _scan_headed_csv(spark, path, RATINGS_CSV_SCHEMA, {"ingested_at": "rated_at"})
+    """Read headed ratings CSV files, whatever the order of their columns.
+
+    Without an ingestion time, the rating time stands for it; both may be missing.
+    """
+    return _scan_headed_csv(spark, path, RATINGS_CSV_SCHEMA, {"rated_at": None, "ingested_at": "rated_at"})
 
 
 def scan_movies_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -115,3 +115,21 @@ def test_csv_columns_are_read_by_name(spark, scratch):
         file.write("stars,userId,movieId,timestamp\n4.5,7,3,964982703\n")
     with pytest.raises(ValueError):
         files.scan_ratings_csv(spark, os.path.join(scratch, "other.csv"))
+
+
+def test_each_csv_file_is_read_by_its_own_header(spark, scratch):
+    files_in = {
+        "a b.csv": "userId,movieId,rating,timestamp\n1,20,3.5,0\n,21,,1577836800\n",
+        "b.csv": "rating,timestamp,movieId,userId\n4.0,60,200,7\n",
+        "c.csv": '\ufeffmovieId,"userId",rating\r\n5,6,9.9\r\n', "empty.csv": "", "head.csv": "rating,userId,movieId\n"}
+    for name, body in files_in.items():
+        with open(os.path.join(scratch, name), "w", encoding="utf-8", newline="") as file:
+            file.write(body)
+    got = {tuple(map(str, r)) for r in files.scan_ratings_csv(spark, scratch).drop("ingested_at").collect()}
+    assert got == {
+        ("1", "20", "3.5", "1970-01-01 00:00:00"), ("None", "21", "None", "2020-01-01 00:00:00"),
+        ("7", "200", "4.0", "1970-01-01 00:01:00"), ("6", "5", "9.9", "None")}
+    with open(os.path.join(scratch, "d.csv"), "w") as file:
+        file.write("userId,rating\n1,2\n")
+    with pytest.raises(ValueError, match="d.csv"):
+        files.scan_ratings_csv(spark, scratch)
