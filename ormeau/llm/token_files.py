@@ -8,30 +8,65 @@ the token frequencies that all blocks share.  Any task can decode any block.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ormeau.llm.byte_pairs import tokenizer_file
+from ormeau.llm.byte_pairs import PATTERN, tokenizer_file
 from ormeau.llm.range_coder import TokenTable, decode_block, encode_block, scaled_frequencies
 from ormeau.llm.tables import new_work_folder, read_text_table, stored, text_or_empty
 
+WORDS = regex.compile(PATTERN)
 BLOCK_TOKENS = 1 << 18
 _BLOCK = "part int, start_in_part long, n_tokens long, doc_ids array<long>, lengths array<long>, ids binary"
 
 
+class WordMemory:
+    """Encodes texts with a tokenizer, whose ids it remembers for each match of the split pattern.
+
+    Byte-level tokenizers encode every match by itself, so repeated words need not
+    be encoded again.  Other tokenizers get whole texts.
+    """
+
+    def __init__(self, file: bytes, max_words: int = 500_000):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
+        self.tokenizer = Tokenizer.from_buffer(file)
+        self.tokenizer.encode_special_tokens = True
+        settings = json.loads(file)
+        splits = settings["pre_tokenizer"] or {}
+        self.by_word = settings["normalizer"] is None and splits.get("type") == "ByteLevel" and not splits["add_prefix_space"] and (
+            splits.get("use_regex", True))
+        self.known: dict[str, list[int]] = {}
+        self.max_words = max_words
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [tokens.ids for tokens in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, text: str) -> np.ndarray:
+        if not self.by_word:
+            return np.array(self._encode([text])[0], np.uint32)
+        words = WORDS.findall(text)
+        new = [word for word in set(words) if word not in self.known]
+        if new:
+            if len(self.known) > self.max_words:
+                self.known.clear()
+                new = list(set(words))
+            self.known.update(zip(new, self._encode(new)))
+        return np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.uint32)
+
+
 @lru_cache(2)
-def _tokenizer(file: bytes) -> Tokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
-    tokenizer = Tokenizer.from_buffer(file)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+def _encoder(file: bytes) -> WordMemory:
+    return WordMemory(file)
 
 
 def _token_blocks(documents: DataFrame, tokenizer_json: bytes, end_id: int, block_tokens: int) -> DataFrame:
@@ -39,7 +74,7 @@ def _token_blocks(documents: DataFrame, tokenizer_json: bytes, end_id: int, bloc
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(shared.value)
+        encoder = _encoder(shared.value)
         doc_ids, pieces, held, start, part = [], [], 0, 0, 0
 
         def block() -> pa.RecordBatch:
@@ -50,17 +85,13 @@ def _token_blocks(documents: DataFrame, tokenizer_json: bytes, end_id: int, bloc
                 [pa.array(v, t) for v, t in zip(values, types)], names=["part", "start_in_part", "n_tokens", "doc_ids", "lengths", "ids"])
 
         for batch in batches:
-            for row in range(0, len(batch), 200):
-                some = batch.slice(row, 200)
-                part = some.column("part")[0].as_py()
-                encoded = tokenizer.encode_batch_fast(some.column("text").to_pylist(), add_special_tokens=False)
-                for doc_id, tokens in zip(some.column("doc_id").to_pylist(), encoded):
-                    doc_ids.append(doc_id)
-                    pieces.append(np.array(tokens.ids + [end_id], np.uint32))
-                    held += len(pieces[-1])
-                    if held >= block_tokens:
-                        yield block()
-                        doc_ids, pieces, held, start = [], [], 0, start + held
+            for doc_id, text, part in zip(*map(batch.column, ("doc_id", "text", "part"))):
+                doc_ids.append(doc_id.as_py())
+                pieces.append(np.append(encoder.encode(text.as_py()), np.uint32(end_id)))
+                held, part = held + len(pieces[-1]), part.as_py()
+                if held >= block_tokens:
+                    yield block()
+                    doc_ids, pieces, held, start = [], [], 0, start + held
         if pieces:
             yield block()
 

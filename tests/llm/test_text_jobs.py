@@ -180,7 +180,7 @@ def test_token_files_hold_every_document_in_order(spark, scratch):
     rows = token_files.read_token_blocks(spark, f"{scratch}/tokens").orderBy("doc_id").collect()
     start = 0
     for r, text in zip(rows, ODD_TEXTS, strict=True):
-        ids = token_files._tokenizer(file).encode(text or "", add_special_tokens=False).ids + [0]
+        ids = token_files.WordMemory(file)._encode([text or ""])[0] + [0]
         assert (r["start"], r["n_tokens"], bytes(r["ids"])) == (start, len(ids), np.array(ids, "<u4").tobytes())
         start += len(ids)
 
