@@ -3,7 +3,8 @@
 A page is cut into blocks of text at block-level tags.  The first pass
 decides a block by itself: what stands in navigation, headers, footers,
 sidebars, forms, notices, adverts or reader comments is boilerplate, as is a
-block that is mostly links; a long block with enough stop words is content.
+block that is mostly links (a wrapper named after one of these isn't one if it
+holds most of the page's text); a long block with enough stop words is content.
 Short blocks stay open.  The second pass gives each open block the label of
 the nearest decided block, first among those in the same article.
 """
@@ -11,6 +12,7 @@ the nearest decided block, first among those in the same article.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -47,6 +49,11 @@ ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs co
 copyright disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination popup promo
 promoted promotion related respond share sharing sidebar skip social sponsor sponsored subscribe subscription toolbar widget
 """.split())
+# Those of them that may also be said of a whole layout, as in "layout sidebar-right".
+LAYOUT_NAMES = frozenset("banner footer header masthead menu modal nav navbar navigation notice popup sidebar toolbar widget".split())
+# A name that starts or ends with one of these tells of the page's state ("has-sidebar", "comments-open").
+STATE_STARTS = frozenset("has is no show with without".split())
+STATE_ENDS = frozenset("active closed disabled enabled off on open".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
 # Class and id words of these say what else the page has ("has-sidebar", "comments-open").
 WHOLE_TAGS = ARTICLE_TAGS | {"html", "body"}
@@ -71,15 +78,26 @@ class Block:
     link_chars: int = 0
     boilerplate: bool = False
     article: int = 0
+    wrappers: tuple[int, ...] = ()
 
     def text(self) -> str:
         return " ".join("".join(self.pieces).split())
 
 
-def _marks_boilerplate(tag: str, attributes: str) -> tuple[bool, bool]:
-    """Whether an element is hidden, and whether it is boilerplate."""
-    hidden, boilerplate = tag in HIDDEN_TAGS, tag in BOILERPLATE_TAGS
-    if attributes and "=" in attributes or "hidden" in attributes:
+def _boilerplate_names(value: str) -> set[str]:
+    """The words of a class or id attribute that mark boilerplate."""
+    found = set()
+    for name in value.split():
+        parts = [part.lower() for part in NAME_PARTS.findall(name)]
+        if parts and parts[0] not in STATE_STARTS and parts[-1] not in STATE_ENDS:
+            found.update(BOILERPLATE_NAMES.intersection(parts))
+    return found
+
+
+def _marks(tag: str, attributes: str) -> tuple[bool, bool, set[str]]:
+    """Whether an element is hidden, whether it is boilerplate by its kind, and its names that say so."""
+    hidden, boilerplate, names = tag in HIDDEN_TAGS, tag in BOILERPLATE_TAGS, set()
+    if "=" in attributes or "hidden" in attributes:
         for name, value in ATTRIBUTE.findall(attributes):
             name, value = name.lower(), value.strip("\"'")
             if name == "hidden" or name == "aria-hidden" and value == "true":
@@ -89,11 +107,26 @@ def _marks_boilerplate(tag: str, attributes: str) -> tuple[bool, bool]:
             elif name == "role":
                 boilerplate = boilerplate or value.lower() in BOILERPLATE_ROLES
             elif name in ("class", "id") and tag not in WHOLE_TAGS:
-                boilerplate = boilerplate or any(part.lower() in BOILERPLATE_NAMES for part in NAME_PARTS.findall(value))
-    return hidden, boilerplate
-
-
-def page_blocks(html: str) -> list[Block]:
+                names |= _boilerplate_names(value)
+    return hidden, boilerplate, names
+
+
+def _settle_wrappers(blocks: list[Block], rules: BlockRules) -> None:
+    """Make blocks boilerplate whose wrapper has a layout name, unless it holds most of the page's running text."""
+    held: Counter[int] = Counter()
+    total = 0
+    for block in blocks:
+        n_chars = sum(map(len, block.pieces))
+        if not block.boilerplate and n_chars >= rules.long_block and block.link_chars <= rules.max_link_share * n_chars:
+            total += n_chars
+            for wrapper in block.wrappers:
+                held[wrapper] += n_chars
+    for block in blocks:
+        if any(2 * held[wrapper] <= total for wrapper in block.wrappers):
+            block.boilerplate, block.article = True, 0
+
+
+def page_blocks(html: str, rules: BlockRules = BlockRules()) -> list[Block]:
     """The page's visible blocks in order.
 
     A closing tag closes what was left open inside its element; one without
@@ -101,59 +134,69 @@ def page_blocks(html: str) -> list[Block]:
     article's own heading and is not boilerplate.
     """
     blocks, block = [], Block()
-    stack: list[tuple[str, bool, bool, int]] = []
-    hidden, boilerplate, article, links, articles = False, False, 0, 0, 0
+    stack: list[tuple[str, bool, bool, int, tuple[int, ...]]] = []
+    open_tags: Counter[str] = Counter()
+    hidden, boilerplate, article, articles, wrappers, n_wrappers = False, False, 0, 0, (), 0
     at = 0
 
     def put(text: str) -> None:
         if text and not hidden:
             text = unescape(text)
             block.pieces.append(text)
-            if links:
+            if open_tags["a"]:
                 block.link_chars += len("".join(text.split()))
 
     def close_block() -> None:
         nonlocal block
         if block.pieces:
-            block.boilerplate, block.article = boilerplate, article
+            block.boilerplate, block.article, block.wrappers = boilerplate, article, wrappers
             blocks.append(block)
             block = Block()
 
-    position = 0
-    while match := TAG.search(html, position):
+    position, last_end = 0, html.rfind(">")
+    while position <= last_end and (match := TAG.search(html, position)):
         put(html[at:match.start()])
         at = position = match.end()
-        tag = (match[2] or "").lower()
+        tag, attributes = (match[2] or "").lower(), match[3] or ""
         if not tag:
             continue
-        closing = bool(match[1])
         if tag in BLOCK_TAGS:
             close_block()
         elif tag == "br" and not hidden:
             block.pieces.append(" ")
-        if closing:
-            depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag), None)
-            if depth is not None:
-                _, hidden, boilerplate, article = stack[depth]
-                del stack[depth:]
-                links = sum(entry[0] == "a" for entry in stack)
-        elif tag not in VOID_TAGS and not (match[3] or "").endswith("/"):
+        if match[1]:
+            while open_tags[tag]:
+                closed, hidden, boilerplate, article, wrappers = stack.pop()
+                open_tags[closed] -= 1
+                if closed == tag:
+                    break
+        elif tag not in VOID_TAGS and not attributes.endswith("/"):
             if tag == "p" and stack and stack[-1][0] == "p":
                 stack.pop()
-            stack.append((tag, hidden, boilerplate, article))
-            now_hidden, now_boilerplate = _marks_boilerplate(tag, match[3] or "")
+                open_tags["p"] -= 1
+            stack.append((tag, hidden, boilerplate, article, wrappers))
+            open_tags[tag] += 1
+            now_hidden, now_boilerplate, names = _marks(tag, attributes)
+            if article:
+                names.discard("header")
+                now_boilerplate = now_boilerplate and tag != "header"
             hidden = hidden or now_hidden
             # The main element never belongs to boilerplate, whatever a wrapper around it is called.
-            boilerplate = boilerplate and tag != "main" or now_boilerplate and not (tag == "header" and article)
+            boilerplate = boilerplate and tag != "main" or now_boilerplate or bool(names - LAYOUT_NAMES)
+            if tag == "main":
+                wrappers = ()
+            elif names and not boilerplate:
+                n_wrappers += 1
+                wrappers = (*wrappers, n_wrappers)
             if tag in ARTICLE_TAGS and not boilerplate:
                 articles += 1
                 article = articles
-            links += tag == "a"
             if tag in RAW_TAGS:
                 end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(html, position)
                 at = position = end.start() if end else len(html)
-    put(html[at:])
+    put(html[at:].split("<!--", 1)[0])
     close_block()
+    _settle_wrappers(blocks, rules)
     return blocks
 
 
@@ -205,7 +248,7 @@ def main_text(html: str | None, rules: BlockRules = BlockRules()) -> str:
     """The content blocks of a page, joined by an empty line; "" if there are none."""
     if not html:
         return ""
-    blocks = [(b, t) for b in page_blocks(html) if (t := b.text())]
+    blocks = [(b, t) for b in page_blocks(html, rules) if (t := b.text())]
     in_article = any(b.article for b, _ in blocks)
     labels = [_first_pass(b, t, rules) for b, t in blocks]
     if in_article:  # what stands beside the article is not part of it

@@ -143,7 +143,7 @@ def test_class_words_of_the_whole_page_do_not_hide_it(attributes):
     text = "The first of the long blocks is here, and it has enough of the usual words in it to count."
     assert page_text.main_text(f"<body><div {attributes}><main><p>{text}</p></main></div></body>") == text
     for tag in ("html", "body", "main", "article"):
-        assert page_text.main_text(f"<{tag} {attributes}><p>{text}</p><div {attributes}><p>{text}</p></div></{tag}>") == text
+        assert page_text.main_text(f"<{tag} {attributes}><p>{text}</p><div class=comments><p>{text}</p></div></{tag}>") == text
 
 
 def test_tree_encoding_equals_encoding_the_whole_text(spark):
