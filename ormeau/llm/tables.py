@@ -1,13 +1,10 @@
-"""Reading the text tables, and folders for intermediate results."""
+"""Reading the text tables."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ormeau.sources.sinks import shared_work_dir
 from ormeau.sources.tables import table_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -17,22 +14,13 @@ def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def new_work_folder(spark: SparkSession, purpose: str) -> str:
-    """A folder name nobody has used yet, under the shared work folder."""
-    return f"{shared_work_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written to the shared work folder and read back.
-
-    Later steps then start from files that any executor can read, so a lost
-    executor costs only the tasks it was running.
-    """
-    spark = df.sparkSession
-    path = new_work_folder(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def text_or_empty(column: str = "text"):
     return F.coalesce(F.col(column), F.lit(""))
+
+
+def new_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -23,7 +23,8 @@ from tokenizers import Tokenizer
 
 from ormeau.llm.byte_pairs import PATTERN, tokenizer_file
 from ormeau.llm.range_coder import TokenTable, decode_block, encode_block, scaled_frequencies
-from ormeau.llm.tables import new_work_folder, read_text_table, stored, text_or_empty
+from ormeau.llm.tables import read_text_table, text_or_empty
+from ormeau.sources.sinks import new_work_folder, stored
 
 WORDS = regex.compile(PATTERN)
 BLOCK_TOKENS = 1 << 18

@@ -17,8 +17,9 @@ import pytest
 
 import corpus_pipeline
 from ormeau.llm import (
-    benchmark_leaks, byte_pairs, licenses, line_duplicates, linked_groups, near_duplicates, page_text, passage_quality,
+    benchmark_leaks, byte_pairs, licenses, line_duplicates, near_duplicates, page_text, passage_quality,
     quality_rules, range_coder, token_files, transcripts, word_arrays)
+from ormeau.operators import components
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long, words string"
 ODD_TEXTS = [None, "", " \n\t ", "one", "é ß 中文 😀 x", "same line of five words\nsame line of five words", "x" * 50_000, "a b " * 20_000]
@@ -187,7 +188,7 @@ def test_token_files_hold_every_document_in_order(spark, scratch):
 
 def test_components_of_chains_and_stars(spark):
     pairs = [(k, k + 1) for k in range(1, 30)] + [(100, k) for k in range(101, 130)] + [(130, 100), (7, 7)]
-    found = {r["id"]: r["component"] for r in linked_groups.connected_components(spark.createDataFrame(pairs, "a long, b long")).collect()}
+    found = {r["id"]: r["component"] for r in components.connected_components(spark.createDataFrame(pairs, "a long, b long")).collect()}
     assert found == {**{k: 1 for k in range(1, 31)}, **{k: 100 for k in range(100, 131)}}
 
 
