@@ -22,7 +22,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ormeau.plans import clock, factorization, polarization, ratings, trees, words
+from ormeau.plans import clock, factorization, polarization, ratings, recommendations, tree_clusters, trees, words
 from ormeau.session import apply_settings, scale_settings, session_settings
 from ormeau.sources import files, sinks
 from ormeau.sources.tables import read_table
@@ -136,6 +136,10 @@ BATCH_TABLE_JOBS = {
     "approx_distinct_raters_by_movie": lambda i: ratings.approx_distinct_raters_by_movie(i.table("ratings")),
     "approx_rating_median_by_movie": lambda i: ratings.approx_rating_median_by_movie(i.table("ratings")),
     "polarization_scores": lambda i: polarization.polarization_scores(i.table("ratings")),
+    "polarization_confidence": lambda i: polarization.polarization_confidence(i.table("ratings")),
+    "duplicate_film_candidates": lambda i: ratings.duplicate_film_candidates(i.table("movies"), i.table("ratings")),
+    "film_recommendations": lambda i: recommendations.film_recommendations(i.table("ratings"), i.table("movies")),
+    "genus_contagion_clusters": lambda i: tree_clusters.contagion_clusters(i.table("tree_lines")),
     "genre_polarization_summary": lambda i: polarization.genre_polarization_summary(
         polarization.polarization_scores(i.table("ratings")), i.table("movies")),
     "polarization_eligibility_grid": lambda i: polarization.eligibility_grid(i.table("ratings")),
