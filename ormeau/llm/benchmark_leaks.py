@@ -15,6 +15,8 @@ the benchmark's hashes, so only likely matches leave their row.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,6 +64,7 @@ def _template(word: Column, before: Column) -> Column:
 def _runs(texts: DataFrame, id_column: str) -> DataFrame:
     """Each text's words, their templates, and the hash of the run that starts at each word.
 
+    A run of placeholders alone says nothing, so it has the hash of its values.
     Whether a run's first word is a name depends on what stands before the
     run, so that word counts as written.  In ``open_templates`` and
     ``open_runs``, every capitalised word counts as a name, wherever it stands.
@@ -77,7 +80,10 @@ def _runs(texts: DataFrame, id_column: str) -> DataFrame:
         def run(w: Column, i: Column) -> Column:
             as_written = F.when(_is_number(w), F.lit("<number>")).otherwise(F.ltrim(w, F.lit(NAME)))
             start = as_written if name is None else F.when(w.startswith(NAME), name).otherwise(as_written)
-            return F.xxhash64(start, *[F.get(column, i + k) for k in range(1, RUN_WORDS)])
+            others = [F.get(column, i + k) for k in range(1, RUN_WORDS)]
+            no_words = reduce(Column.__and__, [t.startswith("<") for t in (*others, start)])
+            as_it_stands = F.xxhash64(F.lit("exact"), w, *[F.get("words", i + k) for k in range(1, RUN_WORDS)])
+            return F.when(no_words, as_it_stands).otherwise(F.xxhash64(start, *others))
         return F.transform(first, run)
 
     return templates.select("*", hashed("templates", None).alias("runs"), hashed("open_templates", F.lit("<name>")).alias("open_runs"))
