@@ -25,7 +25,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 # Words around which rules are tried, and how many words to each side.
 ANCHORS = ("license", "licence", "licenses", "licences", "licensed", "cc", "gpl", "lgpl", "agpl", "spdx",
-           "cc0", "apache", "mpl", "bsd", "unlicense", "hereby", "redistribution", "unencumbered", "altered")
+           "cc0", "apache", "mpl", "bsd", "unlicense", "hereby", "redistribution", "unencumbered", "altered",
+           "gplv2", "gplv3", "lgplv2", "lgplv3", "agplv3")
 REACH = 14
 
 
@@ -52,7 +53,7 @@ CC_VERSION = "(?: [0-9] [0-9])?(?: international| unported| generic)?"
 
 # label, keyword, the name as it is written before "license", its SPDX identifier as words
 NAMED_LICENSES = (
-    ("mit", "mit expat", "mit|expat", "mit"),
+    ("mit", "mit expat", "mit(?: x11)?|expat", "mit"),
     ("mit-0", "attribution", "mit no attribution", "mit 0"),
     ("apache-1.1", "apache", "apache(?: software)?(?= @licen[cs]e (?:version )?1 1)", "apache 1 1"),
     ("apache-2", "apache", "apache(?: software)?", "apache 2 0"),
@@ -74,7 +75,7 @@ NAMED_LICENSES = (
     ("cpl", "common", "common public", "cpl 1 0"),
     ("ipl", "ibm", "ibm public", "ipl 1 0"),
     ("artistic-1", "artistic", "artistic(?= @licen[cs]e (?:version )?1)", "artistic 1 0"),
-    ("artistic-2", "artistic", "artistic", "artistic 2 0"),
+    ("artistic-2", "artistic", "(?:the|perl) artistic|artistic(?= @licen[cs]e (?:version )?2)", "artistic 2 0"),
     ("python", "python", "python(?: software foundation)?", "psf 2 0"),
     ("php", "php", "php", "php 3 01"),
     ("ruby", "ruby", "ruby", "ruby"),
@@ -120,7 +121,7 @@ NOTICE_FORMS = (
 SHORT_NAMES = (
     Rule("cc-by-nc-sa", "sa", "@cc by nc sa(?: [0-9] [0-9])?", 85),
     Rule("cc0", "cc0", "@cc0(?: 1 0)?(?: universal)?", 75),
-    Rule("apache-2", "2", "@apache (?:version |v)?2(?: 0)?", 75),
+    Rule("apache-2", "2 v2 0", "@apache (?:(?:version )?v?2 0|version v?2|v2)", 75),
     Rule("mpl-2", "mpl", "@mpl (?:version |v)?2(?: 0)?", 75),
     Rule("mpl-1.1", "mpl", "@mpl (?:version |v)?1 1", 75),
     Rule("bsd-2-clause", "2", "@bsd 2 clause|2 clause @bsd", 75),
@@ -131,11 +132,15 @@ SHORT_NAMES = (
     Rule("cc-by-nc", "nc", "@cc by nc(?: [0-9] [0-9])?", 80),
     Rule("cc-by-sa", "sa", "@cc by sa(?: [0-9] [0-9])?", 80),
     Rule("cc-by-nd", "nd", "@cc by nd(?: [0-9] [0-9])?", 80),
-    Rule("cc-by", "by", "@cc by(?: [0-9] [0-9])?", 60),
+    Rule("cc-by", "by", "@cc by [0-9] [0-9]", 60),
+    Rule("cc-by", "by", "(?:licen[cs]e|(?:available|licen[cs]ed|published|released|shared) (?:as|under)(?: an?| the)?) @cc by", 60),
     Rule("gpl-2", "gpl", "(?:gnu )?@gpl (?:version |v)?2(?: 0)?(?: only| or later)?", 75),
     Rule("gpl-3", "gpl", "(?:gnu )?@gpl (?:version |v)?3(?: 0)?(?: only| or later)?", 75),
     Rule("gpl", "gpl", "(?:gnu )?@gpl", 40),
     Rule("lgpl", "lgpl", "(?:gnu )?@lgpl(?: (?:version |v)?[23](?: [01])?)?", 75),
+    *[Rule(f"{name}-{version}", f"{name}v{version}", f"@{name}v{version}(?: [01])?(?: only| or (?:any )?later(?: version)?)?", 75)
+      for name, version in (("gpl", 2), ("gpl", 3), ("lgpl", 2), ("lgpl", 3), ("agpl", 3))],
+    *[Rule(label, name, f"{name} @licensed", 70) for label, name in (("mit", "mit"), ("apache-2", "apache"), ("bsd", "bsd"))],
     Rule("agpl-3", "agpl", "(?:gnu )?@agpl(?: (?:version |v)?3(?: 0)?)?", 75),
 )
 
@@ -151,11 +156,17 @@ BODY_TEXTS = (
 )
 
 
+# Names that are everyday words, or those of other things, say nothing after the word "license".
+EVERYDAY_NAMES = frozenset(("artistic-1", "artistic-2", "php", "python", "ruby"))
+
+
 def signature_rules() -> list[Rule]:
     """Every rule, in order: the fixed phrases, then each notice form of each licence."""
     rules = [*PHRASES, *SHORT_NAMES, *BODY_TEXTS]
     for label, keyword, name, spdx in NAMED_LICENSES:
         for form_keyword, form, priority in NOTICE_FORMS:
+            if label in EVERYDAY_NAMES and form.startswith("@licen[cs]e"):
+                continue
             pattern = form.format(name=name, spdx=spdx)
             rules.append(Rule(label, form_keyword or keyword, pattern, priority))
     return rules
