@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ormeau.plans.clock import validate_clock_readings
 from ormeau.plans.polarization import eligible, film_statistics_from_cells, rating_cells
-from ormeau.plans.ratings import RATING_COLUMNS, rating_status
+from ormeau.plans.ratings import RATING_COLUMNS, current_ratings, rating_status
 from ormeau.plans.trees import parse_tree_lines
 from ormeau.plans.words import tokens
 from ormeau.sources.files import number_lines, raw_lines, with_scan_position
@@ -96,22 +96,20 @@ def streaming_rating_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame
 # Current ratings -------------------------------------------------------------
 
 def start_current_ratings(ratings: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Latest rating of every (user, film): exact repeats are dropped,
-    then each pair keeps its greatest version
-    (rated_at, ingested_at, rating) and counts its versions."""
-    usable = ratings.where(
-        F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & F.col("rating").isNotNull()
-    )
-    latest = usable.dropDuplicates(RATING_COLUMNS).groupBy("user_id", "movie_id").agg(
-        F.max(F.struct("rated_at", "ingested_at", "rating")).alias("v"),
-        F.count(F.lit(1)).alias("n_versions"),
-    ).select("user_id", "movie_id", "v.rating", "v.rated_at", "v.ingested_at", "n_versions")
-    return start(latest, checkpoint, output_mode="update", sink=changelog_writer(out), trigger=trigger)
+    """Latest rating of every (user, film), as a table that is merged when read.
+
+    Each micro-batch adds its distinct usable versions to the table under ``out``
+    (replay-safe), and :func:`current_ratings_result` lets the latest version of each pair
+    replace the others.  No streaming state grows with the ratings.
+    """
+    versions = changelog_writer(out)
+    usable = ratings.where("user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL").select(*RATING_COLUMNS)
+    return start(usable, checkpoint, trigger=trigger, sink=lambda batch, batch_id: versions(batch.distinct(), batch_id))
 
 
 def current_ratings_result(spark: SparkSession, out: str) -> DataFrame:
-    schema = "user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz, ingested_at timestamp_ntz, n_versions bigint"
-    return latest_by_key(read_changelog(spark, out, schema), ["user_id", "movie_id"])
+    """The current rating of each pair over all versions so far, with their number."""
+    return current_ratings(read_changelog(spark, out, SCHEMAS["ratings"]))
 
 
 def streaming_current_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
