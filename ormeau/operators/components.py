@@ -18,7 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     def attached(edges: DataFrame, end: str, lowest: DataFrame) -> DataFrame:
         """Edges with the smallest neighbour of their ``end`` beside them."""
-        return edges.join(lowest, F.col(end) == F.col("node"), "left")
+        # Merged, as a copy of all nodes would otherwise pass through the driver in every round.
+        return edges.join(lowest.hint("merge"), F.col(end) == F.col("node"), "left")
 
     def lowest_parents(edges: DataFrame) -> DataFrame:
         return edges.groupBy(F.col("child").alias("node")).agg(F.min("parent").alias("lowest"))

@@ -6,6 +6,9 @@ enough that any two trees of a cube are linked.  What remains is which cubes
 are linked: first one spot per small part of each cube is compared, and only
 for cubes that this leaves apart are all spots near the limit looked at.  A
 dense stand of trees therefore costs no more than its cubes.
+
+Both sides of the joins grow with the trees, so they are merged: files much smaller
+than their rows would otherwise be taken for small tables and sent through the driver.
 """
 
 from __future__ import annotations
@@ -80,7 +83,7 @@ def linked_cubes(trees: DataFrame, reach: float) -> tuple[DataFrame, DataFrame]:
         F.min("first").alias("cube"), F.collect_list(F.struct("part", "spot")).alias("spots")), "cubes")
     pairs = cubes.select("genus", "cube", "spots", F.explode(_neighbours(edge, chord)).alias("next")).select(
         "genus", "next.*", F.col("cube").alias("a"), F.col("spots").alias("of_a")).join(
-            cubes.withColumnsRenamed({"cube": "b", "spots": "of_b"}), place)
+            cubes.withColumnsRenamed({"cube": "b", "spots": "of_b"}).hint("merge"), place)
     near = lambda limit: F.flatten(F.transform("of_a", lambda s: F.transform(
         F.filter("of_b", lambda t: _distance(s["spot"], t["spot"]) <= limit),
         lambda t: F.struct(s["part"].alias("part_a"), t["part"].alias("part_b"), _distance(s["spot"], t["spot"]).alias("distance")))))
@@ -93,13 +96,13 @@ def linked_cubes(trees: DataFrame, reach: float) -> tuple[DataFrame, DataFrame]:
     groups = stored(connected_components(sure), "groups")
     for end in "ab":
         own = groups.select(F.col("id").alias(end), F.col("component").alias(f"group_{end}"))
-        open_pairs = open_pairs.join(own, end, "left").withColumn(f"group_{end}", F.coalesce(f"group_{end}", end))
+        open_pairs = open_pairs.join(own.hint("merge"), end, "left").withColumn(f"group_{end}", F.coalesce(f"group_{end}", end))
     open_pairs = open_pairs.where("group_a != group_b").select("a", "b", "p.part_a", "p.part_b")
-    named = stored(placed.join(cubes.select(*place, "cube"), place).select("line_id", "cube", "part", *AXES), "trees")
+    named = stored(placed.join(cubes.select(*place, "cube").hint("merge"), place).select("line_id", "cube", "part", *AXES), "trees")
     spots = named.select("cube", "part", F.struct(*AXES).alias("spot")).distinct()
     for end in "ab":
         own = spots.withColumnsRenamed({"cube": end, "part": f"part_{end}", "spot": f"spot_{end}"})
-        open_pairs = open_pairs.join(own, [end, f"part_{end}"])
+        open_pairs = open_pairs.join(own.hint("merge"), [end, f"part_{end}"])
     found = open_pairs.where(_distance(F.col("spot_a"), F.col("spot_b")) <= chord).select("a", "b").distinct()
     return named.select("line_id", "cube"), connected_components(sure.union(found))
 
@@ -113,11 +116,11 @@ def contagion_clusters(tree_lines: DataFrame, reach: float = REACH) -> DataFrame
     """
     trees = located_trees(tree_lines)
     placed, groups = linked_cubes(trees, reach)
-    members = placed.join(groups, F.col("cube") == F.col("id"), "left").select(
+    members = placed.join(groups.hint("merge"), F.col("cube") == F.col("id"), "left").select(
         "line_id", F.coalesce("component", "cube").alias("cluster_id"))
-    members = stored(trees.select("line_id", "genus", "line").join(members, "line_id"), "members")
+    members = stored(trees.select("line_id", "genus", "line").join(members.hint("merge"), "line_id"), "members")
     sizes = members.groupBy("cluster_id").agg(F.count_distinct("line").alias("n_trees"))
-    return members.join(sizes, "cluster_id").select("line_id", "genus", "cluster_id", "n_trees")
+    return members.join(sizes.hint("merge"), "cluster_id").select("line_id", "genus", "cluster_id", "n_trees")
 
 
 def genus_contagion_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:

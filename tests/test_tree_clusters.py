@@ -79,3 +79,8 @@ def test_lines_without_a_position_or_genus_are_left_out_and_copies_count_once(sp
     found = sorted(tuple(r) for r in contagion_clusters(rows.union(copy)).collect())
     assert found == [(2, "A", 2, 2), (9, "a", 9, 1), (10, "A", 2, 2), (50, "A", 2, 2)]
     assert contagion_clusters(rows.where("line_id = 1")).count() == 0
+
+
+def test_no_copy_of_the_trees_passes_through_the_driver(spark):
+    plan = contagion_clusters(lines(spark, [("A", at(48.8, 2.3)), ("A", at(48.8, 2.3001))]))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
