@@ -79,6 +79,14 @@ def test_current_ratings_stream(spark, scratch):
     assert got[1] == got[2] == rows(ratings.current_ratings(df))
 
 
+def test_current_ratings_keep_no_streaming_state(spark, scratch):
+    write_chunks(small(spark, "ratings"), os.path.join(scratch, "landing"), "ingested_at", 2)
+    stream = stream_folder(spark, os.path.join(scratch, "landing", "*"), SCHEMAS["ratings"])
+    query = jobs.start_current_ratings(stream, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
+    finish(query)
+    assert query.recentProgress and not any(p["stateOperators"] for p in query.recentProgress)
+
+
 def test_polarization_stream(spark, scratch):
     df = small(spark, "ratings")
     got = run_in_two_parts(spark, scratch, df, "ingested_at", "ratings", jobs.start_polarization,
