@@ -248,6 +248,18 @@ def test_lines_with_a_few_changed_words_are_found(spark):
     assert removed <= set(range(1, 200, 2)) and len(removed) >= 97
 
 
+def test_close_lines_are_found_among_many_with_the_same_passage(spark):
+    rnd = random.Random(7)
+    passage = prose(1, 12)
+    texts = []
+    for _ in range(150):
+        own = ["".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(11)]
+        texts += [f"{passage} {' '.join(own[:8])}", f"{passage} {' '.join(own[:5] + own[8:])}"]
+    rows = line_duplicates.without_repeated_lines(documents(spark, texts)).collect()
+    removed = {r["doc_id"] for r in rows if r["n_removed_lines"]}
+    assert removed <= set(range(1, 300, 2)) and len(removed) >= 148
+
+
 def test_repeated_and_close_lines_stay_once(spark):
     line, other = prose(1, 60), prose(2, 60)
     close = line.replace(line.split()[30], line.split()[30] + "x", 1)
