@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,8 @@ from ormeau.llm.tables import read_text_table, text_or_empty
 from ormeau.sources.sinks import new_work_folder, stored
 
 WORDS = regex.compile(PATTERN)
+# Finds the same in texts of ASCII characters only, and faster.
+ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
 BLOCK_TOKENS = 1 << 18
 _BLOCK = "part int, start_in_part long, n_tokens long, doc_ids array<long>, lengths array<long>, ids binary"
 
@@ -46,23 +48,39 @@ class WordMemory:
         splits = settings["pre_tokenizer"] or {}
         self.by_word = settings["normalizer"] is None and splits.get("type") == "ByteLevel" and not splits["add_prefix_space"] and (
             splits.get("use_regex", True))
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
         self.max_words = max_words
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [tokens.ids for tokens in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each of the ``words``, which all start with a space and have more than that.
+
+        Said one after the other, they are split where they meet, so one call encodes them all.
+        """
+        tokens = self.tokenizer.encode("".join(words), add_special_tokens=False)
+        word = np.array(tokens.word_ids, np.int64)
+        if not len(word) or word[-1] != len(words) - 1:  # the tokenizer splits one of them further
+            return [np.array(ids, "<u4").tobytes() for ids in self._encode(words)]
+        ids = np.array(tokens.ids, "<u4").tobytes()
+        ends = (4 * np.searchsorted(word, np.arange(len(words)), "right")).tolist()
+        return [ids[start:end] for start, end in zip([0, *ends], ends)]
+
     def encode(self, text: str) -> np.ndarray:
         if not self.by_word:
             return np.array(self._encode([text])[0], np.uint32)
-        words = WORDS.findall(text)
-        new = [word for word in set(words) if word not in self.known]
+        words = (ASCII_WORDS if text.isascii() else WORDS).findall(text)
+        new = set(words).difference(self.known)
         if new:
-            if len(self.known) > self.max_words:
+            if len(self.known) + len(new) > self.max_words:
                 self.known.clear()
-                new = list(set(words))
-            self.known.update(zip(new, self._encode(new)))
-        return np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.uint32)
+                new = set(words)
+            spaced = [word for word in new if word[0] == " " and not word.isspace()]
+            others = list(new.difference(spaced))
+            self.known.update(zip(spaced, self._encode_words(spaced)))
+            self.known.update(zip(others, (np.array(ids, "<u4").tobytes() for ids in self._encode(others))))
+        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
 
 
 @lru_cache(2)

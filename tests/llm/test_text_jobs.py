@@ -186,6 +186,16 @@ def test_token_files_hold_every_document_in_order(spark, scratch):
         start += len(ids)
 
 
+def test_words_encoded_together_get_the_ids_of_each():
+    memory = token_files.WordMemory(byte_pairs.tokenizer_file("byte_bpe_50k.json"), max_words=40)
+    calls, encode = [], memory._encode
+    memory._encode = lambda words: calls.extend(words) or encode(words)
+    texts = [prose(1, 30), "it's  a\x1ctab\t of\u00a0 中文 wörds !? 12 ' s \n", " \x1c\x1d ", "", " lone", prose(2, 60)]
+    ids = [memory.encode(text).tolist() for text in texts]
+    assert not [word for word in calls if word.startswith(" w")]  # these need no call of their own
+    assert ids == encode(texts)
+
+
 def test_components_of_chains_and_stars(spark):
     pairs = [(k, k + 1) for k in range(1, 30)] + [(100, k) for k in range(101, 130)] + [(130, 100), (7, 7)]
     found = {r["id"]: r["component"] for r in components.connected_components(spark.createDataFrame(pairs, "a long, b long")).collect()}
