@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +45,7 @@ def _template_words(text: Column) -> Column:
     named = F.regexp_replace(text, r"(?<=[\p{Ll}\p{Nd},;:]\s)(?=\p{Lu}\p{Ll})", NAME)
     named = F.regexp_replace(named, r"(?<![\p{L}\p{M}\p{N}\x01])(?=\p{Lu}\p{Ll})", OPENING)
     plain = F.btrim(F.lower(F.regexp_replace(named, r"[^\p{L}\p{M}\p{N}\x01]+", " ")), F.lit(" "))
-    return F.when(plain == "", F.array().cast("array<string>")).otherwise(F.split(plain, " "))
+    return F.array_remove(F.split(plain, " "), "")  # a text without words splits into one empty string
 
 
 def _is_number(word: Column) -> Column:
@@ -109,12 +110,24 @@ def _run_rows(runs: DataFrame, id_column: str, prefix: str, wanted=None) -> Data
         F.col(f"r.{c}").alias(f"{prefix}_{c}") for c in ("at", "open", "own", "words", "templates")])
 
 
-def _hash_map(items: DataFrame) -> bytes:
-    """A byte for each place of the map: 1 if an item's run falls there."""
-    places = bytearray(MAP_SIZE)
-    for row in items.select(F.pmod("run", F.lit(MAP_SIZE)).alias("place")).distinct().toLocalIterator():
+def _place(run: Column) -> Column:
+    return run.bitwiseAND(F.lit(MAP_SIZE - 1))
+
+
+def _hash_map(items: DataFrame) -> Column:
+    """A bit for each place of the map, 64 in a number: 1 if an item's run falls there.
+
+    Plans spell out their constants, so the map is kept short.
+    """
+    places = np.zeros(MAP_SIZE, np.uint8)
+    for row in items.select(_place(F.col("run")).alias("place")).distinct().toLocalIterator():
         places[row["place"]] = 1
-    return bytes(places)
+    numbers = np.packbits(places, bitorder="little").view("<i8")
+    return F.split(F.lit(",".join(map(str, numbers.tolist()))), ",").cast("array<long>")
+
+
+def _in_map(places: Column, run: Column) -> Column:
+    return F.getbit(F.get(places, F.shiftright(_place(run), 6).cast("int")), run.bitwiseAND(F.lit(63)).cast("int")) == 1
 
 
 def _occurrences() -> Column:
@@ -146,10 +159,9 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, min_share: float
     those of the best one, verbatim ones first.
     """
     items = stored(_run_rows(_runs(benchmark.where("item_id IS NOT NULL"), "item_id"), "item_id", "item"), "benchmark-runs")
-    places = F.lit(_hash_map(items))
+    places = _hash_map(items)
     runs = _runs(documents.where("doc_id IS NOT NULL"), "doc_id")
-    likely = _run_rows(runs, "doc_id", "doc", lambda h: F.substring(
-        places, F.pmod(h, F.lit(MAP_SIZE)).cast("int") + 1, F.lit(1)) == F.lit(b"\x01"))
+    likely = _run_rows(runs, "doc_id", "doc", lambda h: _in_map(places, h))
     matched = stored(likely, "likely-runs").join(items, "run")
     slots = F.filter(
         F.zip_with(
